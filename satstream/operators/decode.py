@@ -50,7 +50,7 @@ def filter_unconfirmed(envelopes: DataFrame) -> DataFrame:
 
 def _flat_input(element: Column) -> Column:
     prev = element["prev_out"]
-    return F.struct(
+    fields = F.struct(
         element["sequence"].alias("sequence"),
         prev["spent"].alias("prev_spent"),
         prev["tx_index"].alias("prev_tx_index"),
@@ -61,13 +61,15 @@ def _flat_input(element: Column) -> Column:
         prev["script"].alias("prev_script"),
         element["script"].alias("script"),
     )
+    return F.when(element.isNotNull(), fields)
 
 
 def message_view(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flat columns of decoded messages: ``op`` and every field of ``x``.
 
     Each input's ``prev_out`` fields are lifted beside ``sequence`` and
-    ``script`` as ``prev_spent`` … ``prev_script``; lists keep their order.
+    ``script`` as ``prev_spent`` … ``prev_script``; lists keep their order
+    and a null element stays null.
     """
     x = F.col("x")
     return envelopes.select(
