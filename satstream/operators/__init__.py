@@ -2,6 +2,7 @@
 unless its docstring says otherwise."""
 
 from .decode import decode_records, decode_text, filter_unconfirmed, message_view
+from .partitioning import spread
 from .rankings import top_addresses, top_overall, top_per_window, top_transactions
 from .series import activity, volume, windowed
 from .transactions import (
@@ -24,6 +25,7 @@ __all__ = [
     "message_view",
     "normalize_transactions",
     "processing_stamp",
+    "spread",
     "top_addresses",
     "top_overall",
     "top_per_window",

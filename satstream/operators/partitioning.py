@@ -1,0 +1,22 @@
+"""Spreading a small or unsplittable scan over every core before a heavy decode."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions.
+
+    JSON decoding is CPU-bound.  A scan of one large row group or one
+    gzipped archive object is a single task; spreading its rows lets the
+    decode use every core.  A large input already yields at least that many
+    splits, so there the frame is returned unchanged and no shuffle is added.
+    Streaming frames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -1,5 +1,21 @@
 """Jobs and named datasets built from the operators."""
 
-from .report import REPORT_TOPICS, archive_transactions, report_messages, report_results, run_report
+from .report import (
+    REPORT_TOPICS,
+    archive_transactions,
+    fused_results,
+    report_messages,
+    report_results,
+    run_report,
+    transaction_totals,
+)
 
-__all__ = ["REPORT_TOPICS", "archive_transactions", "report_messages", "report_results", "run_report"]
+__all__ = [
+    "REPORT_TOPICS",
+    "archive_transactions",
+    "fused_results",
+    "report_messages",
+    "report_results",
+    "run_report",
+    "transaction_totals",
+]

@@ -66,7 +66,8 @@ OUTPUT_LEG_COLUMNS = T.StructType(
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One exported table, spread over every core if it is a single split."""
+    return ops.spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def table_topic(data_dir: str, name: str) -> str:

@@ -13,21 +13,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import to_messages
+from ..functions import to_btc, to_messages
 from ..operators import (
     activity,
     filter_unconfirmed,
     legs,
     normalize_transactions,
+    processing_stamp,
     top_addresses,
     top_per_window,
     top_transactions,
     volume,
 )
 from ..sources import Topics, scan_archive, write_topics
+from ..workspace import shared_root
 
 # Topic names of the eight results, in the order they are described.
 ACTIVITY_HOURLY_TOPIC = "groupTxByHour"
@@ -59,12 +61,13 @@ def archive_transactions(lines: DataFrame) -> DataFrame:
 def report_results(
     transactions: DataFrame, as_of: dt.datetime | None = None, sort: bool = True
 ) -> dict[str, DataFrame]:
-    """The eight report results keyed by topic.
+    """The eight report results keyed by topic, each from its own operator.
 
     Input totals and output totals are gross flows of each side; nothing
     nets one against the other.  The all-time list over inputs goes to
     ``topAddresOutAll`` (money out of an address) and the one over outputs
-    to ``topAddresInAll``.
+    to ``topAddresInAll``.  :func:`fused_results` computes the same rows
+    with fewer passes; this form states each result on its own.
     """
     ins = legs(transactions, "inputs")
     outs = legs(transactions, "outputs")
@@ -80,11 +83,144 @@ def report_results(
     }
 
 
-def report_messages(transactions: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """``topic, value`` rows of all eight results, one JSON message each."""
+def _side_totals(leg_list: str) -> list:
+    """Per-transaction leg count and exact amount sum of one side, no explode."""
+    amounts = F.filter(F.col(leg_list)["value_sat"], lambda v: v.isNotNull())
+    count = F.when(F.col(leg_list).isNull(), F.lit(0)).otherwise(F.size(leg_list))
+    total = F.aggregate(amounts, F.lit(None).cast("bigint"), lambda acc, v: F.coalesce(acc, F.lit(0)) + v)
+    return [count, total]
+
+
+def transaction_totals(transactions: DataFrame) -> DataFrame:
+    """``timestamp, hash, size`` with each side's leg count and satoshi sum.
+
+    The sums skip null amounts and are null when no amount is known, so
+    adding them up per window or per hash gives the same totals as adding
+    up the legs themselves.
+    """
+    in_n, in_sat = _side_totals("inputs")
+    out_n, out_sat = _side_totals("outputs")
+    return transactions.select(
+        "timestamp",
+        "hash",
+        "size",
+        in_n.alias("in_n"),
+        in_sat.alias("in_sat"),
+        out_n.alias("out_n"),
+        out_sat.alias("out_sat"),
+    )
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The eight results of :func:`report_results`, with shared passes.
+
+    The two shared aggregates are checkpointed (computed once and written
+    to the shared checkpoint folder) before the results are derived from
+    them.  Left to the optimizer, each topic's filter would be pushed below
+    the aggregates and every topic would recompute its own; the written
+    copies also survive the loss of an executor.
+
+    * The three hourly series come from one aggregation of per-transaction
+      totals, so no leg is exploded for them; a side's series keeps the
+      windows that hold at least one of its legs.
+    * Both leg sides are exploded once into ``(side, day, address)`` totals
+      (untimed legs under a null day).  That single aggregation feeds the
+      daily leaderboards (timed days, dense rank per side and day) and the
+      all-time lists (summed again per side and address), and Spark reuses
+      its shuffle for both.
+    * The transaction list sums per-transaction output totals by hash.
+    """
+    shared_root(transactions.sparkSession)
+    stamp = processing_stamp(as_of)
+    totals = transaction_totals(transactions)
+
+    hourly = (
+        totals.where(F.col("timestamp").isNotNull())
+        .groupBy(F.window("timestamp", "1 hour").alias("_w"))
+        .agg(
+            F.sum("size").alias("size_total"),
+            F.count("hash").alias("hashed"),
+            F.sum("in_n").alias("in_n"),
+            F.sum("in_sat").alias("in_sat"),
+            F.sum("out_n").alias("out_n"),
+            F.sum("out_sat").alias("out_sat"),
+        )
+        .checkpoint()
+    )
+    window_cols = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")]
+    results = {
+        ACTIVITY_HOURLY_TOPIC: hourly.select(
+            *window_cols, F.col("size_total").alias("total"), F.col("hashed").alias("count")
+        ),
+        VOLUME_HOURLY_IN_TOPIC: hourly.where(F.col("in_n") > 0).select(
+            *window_cols, to_btc(F.col("in_sat")).alias("total")
+        ),
+        VOLUME_HOURLY_OUT_TOPIC: hourly.where(F.col("out_n") > 0).select(
+            *window_cols, to_btc(F.col("out_sat")).alias("total")
+        ),
+    }
+
+    both = transactions.select(
+        "timestamp",
+        F.explode(
+            F.concat(
+                F.transform(F.coalesce("inputs", F.array()), lambda leg: F.struct(F.lit("inputs").alias("side"), leg.alias("leg"))),
+                F.transform(F.coalesce("outputs", F.array()), lambda leg: F.struct(F.lit("outputs").alias("side"), leg.alias("leg"))),
+            )
+        ).alias("_l"),
+    )
+    micros = F.unix_micros(F.col("timestamp"))
+    day_totals = both.groupBy(
+        F.col("_l.side").alias("side"),
+        (micros - F.pmod(micros, F.lit(_DAY_MICROS))).alias("day"),
+        F.col("_l.leg.address").alias("address"),
+    ).agg(F.sum("_l.leg.value_sat").alias("sat")).checkpoint()
+
+    per_day = Window.partitionBy("side", "day").orderBy(F.desc_nulls_last("total"))
+    daily = (
+        day_totals.where(F.col("day").isNotNull())
+        .withColumn("total", to_btc(F.col("sat")))
+        .withColumn("rank", F.dense_rank().over(per_day))
+        .where(F.col("rank") <= F.lit(10))
+        .select(
+            "side",
+            F.timestamp_micros(F.col("day")).alias("window_start"),
+            F.timestamp_micros(F.col("day") + F.lit(_DAY_MICROS)).alias("window_end"),
+            "address",
+            "total",
+            "rank",
+        )
+    )
+    for side, topic in (("inputs", TOP_DAILY_IN_TOPIC), ("outputs", TOP_DAILY_OUT_TOPIC)):
+        results[topic] = daily.where(F.col("side") == side).drop("side")
+
+    overall = day_totals.groupBy("side", "address").agg(to_btc(F.sum("sat")).alias("total"))
+    order = Window.partitionBy("side").orderBy(F.desc_nulls_last("total"), F.asc_nulls_last("address"))
+    ranked = overall.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= F.lit(10))
+    for side, topic in (("inputs", TOP_ALL_IN_TOPIC), ("outputs", TOP_ALL_OUT_TOPIC)):
+        results[topic] = ranked.where(F.col("side") == side).select(
+            "address", "total", stamp.alias("processed_at")
+        )
+
+    by_hash = (
+        totals.where(F.col("out_n") > 0)
+        .groupBy("hash")
+        .agg(to_btc(F.sum("out_sat")).alias("total"))
+        .orderBy(F.desc_nulls_last("total"), F.asc_nulls_last("hash"))
+        .limit(10)
+    )
+    results[TOP_TX_TOPIC] = by_hash.select("hash", "total", stamp.alias("processed_at"))
+    return {topic: results[topic] for topic in REPORT_TOPICS}
+
+
+def report_messages(results: dict[str, DataFrame]) -> DataFrame:
+    """``topic, value`` rows of the results, one JSON message per row."""
     frames = [
         to_messages(result).select(F.lit(topic).alias("topic"), "value")
-        for topic, result in report_results(transactions, as_of, sort=False).items()
+        for topic, result in results.items()
     ]
     out = frames[0]
     for frame in frames[1:]:
@@ -106,4 +242,4 @@ def run_report(
     """
     archive_transactions(lines).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-    write_topics(report_messages(staged, as_of), topics)
+    write_topics(report_messages(fused_results(staged, as_of)), topics)

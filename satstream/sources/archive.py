@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.decode import decode_text
+from ..operators.partitioning import spread
 from ..schema import RAW_TOPIC
 
 _FOLDER_PATTERN = r"/date=(\d{4}-\d{2}-\d{2})/hour=(\d{2})/"
@@ -65,7 +66,8 @@ def archive_folder_lines(
     """``date, hour, line`` of the archive files under a topic folder.
 
     With ``start``/``end`` only the folders of those arrival hours are
-    listed and read (partition pruning).
+    listed and read (partition pruning).  Few large or compressed objects
+    are spread over every core before decoding.
     """
     files = spark.read.format("text").load(folder)
     lines = files.select(
@@ -75,7 +77,7 @@ def archive_folder_lines(
     )
     if start is not None or end is not None:
         lines = lines.where(hour_range_filter(start, end))
-    return lines
+    return spread(lines)
 
 
 def _key_bound(prefix: str, moment: dt.datetime) -> str:

@@ -21,14 +21,38 @@ from ..schema import RECORD_SCHEMA
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """A Kafka cluster.  ``options`` adds ``kafka.*`` settings such as security."""
+    """A Kafka cluster.
+
+    ``options`` adds ``kafka.*`` settings such as security.  Reads split
+    topic partitions into at least ``min_partitions`` Spark tasks, so one
+    hot partition (all records keyed by one busy address) is spread over
+    several tasks; ``max_offsets_per_trigger`` bounds one micro-batch.
+    """
 
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    min_partitions: int | None = None
+    max_offsets_per_trigger: int | None = None
 
     def _common(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
+    def source_options(self, topic: str, streaming: bool) -> dict[str, str]:
+        """Options of a read of ``topic`` from its earliest offset."""
+        out = {
+            **self._common(),
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+        }
+        if self.min_partitions:
+            out["minPartitions"] = str(self.min_partitions)
+        if streaming and self.max_offsets_per_trigger:
+            out["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        if not streaming:
+            out["endingOffsets"] = "latest"
+        return out
+
 
 @dataclass(frozen=True)
 class FolderTopics:
@@ -56,14 +80,7 @@ def read_topic_stream(spark: SparkSession, topics: Topics, topic: str) -> DataFr
     were read.
     """
     if isinstance(topics, KafkaTopics):
-        return (
-            spark.readStream.format("kafka")
-            .options(**topics._common())
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
-            .load()
-        )
+        return spark.readStream.format("kafka").options(**topics.source_options(topic, True)).load()
     return (
         spark.readStream.schema(RECORD_SCHEMA)
         .option("ignoreMissingFiles", "true")
@@ -74,15 +91,7 @@ def read_topic_stream(spark: SparkSession, topics: Topics, topic: str) -> DataFr
 def read_topic(spark: SparkSession, topics: Topics, topic: str) -> DataFrame:
     """Every record of one topic, as a batch."""
     if isinstance(topics, KafkaTopics):
-        return (
-            spark.read.format("kafka")
-            .options(**topics._common())
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .option("failOnDataLoss", "false")
-            .load()
-        )
+        return spark.read.format("kafka").options(**topics.source_options(topic, False)).load()
     return spark.read.schema(RECORD_SCHEMA).parquet(topics.path(topic))
 
 

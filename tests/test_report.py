@@ -4,9 +4,20 @@ import datetime as dt
 import json
 import tempfile
 
-from satstream.plans import REPORT_TOPICS, archive_transactions, report_results, run_report
+import pytest
+
+from satstream.plans import (
+    REPORT_TOPICS,
+    archive_transactions,
+    fused_results,
+    report_messages,
+    report_results,
+    run_report,
+)
+from satstream.plans.datasets import archived_transactions
 from satstream.sources import FolderTopics, archive_listing_lines, published
 
+from .arrowcmp import assert_same_rows
 from .records import EDGE_MESSAGES
 
 AS_OF = dt.datetime(2024, 1, 1)
@@ -50,3 +61,21 @@ def test_results_cover_eight_topics(spark):
     results = report_results(tx, AS_OF)
     assert list(results) == list(REPORT_TOPICS)
     assert results["groupByHourInputs"].count() == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fused_results_equal_separate_results(spark, data_root, scale):
+    tx = archived_transactions(spark, f"{data_root}/{scale}")
+    separate = report_results(tx, AS_OF, sort=False)
+    fused = fused_results(tx, AS_OF)
+    for topic in REPORT_TOPICS:
+        assert_same_rows(fused[topic].toArrow(), separate[topic].toArrow())
+
+
+def test_fused_plan_reads_the_shared_aggregates(spark, data_root):
+    tx = archived_transactions(spark, f"{data_root}/sf0.01")
+    messages = report_messages(fused_results(tx, AS_OF))
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") + plan.count("ExistingRDD") >= 7
+    assert plan.count("from_json") <= 2
+    assert sorted(r.topic for r in messages.select("topic").distinct().collect()) == sorted(REPORT_TOPICS)
