@@ -288,6 +288,15 @@ LIVE_HOURLY_ACTIVITY_SQL = _with(FEED_MESSAGES_CTE, _hourly_activity(3600, 3600)
 LIVE_HOURLY_INPUT_VOLUME_SQL = _with(FEED_MESSAGES_CTE, _volume("inputs", 3600, 3600))
 LIVE_HOURLY_OUTPUT_VOLUME_SQL = _with(FEED_MESSAGES_CTE, _volume("outputs", 3600, 3600))
 
+# Every record with a value, as one archive line in the folder of its UTC record hour.
+ARCHIVED_LINES_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+       CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hour,
+       replace(replace(decode(value), chr(13), ' '), chr(10), ' ') AS line
+FROM feed_records
+WHERE value IS NOT NULL
+"""
+
 # Dataset name -> reference SQL.
 BY_DATASET = {
     "decode_messages": DECODED_MESSAGES_SQL,
@@ -315,4 +324,5 @@ BY_DATASET = {
     "stream_activity_hourly": LIVE_HOURLY_ACTIVITY_SQL,
     "stream_volume_hourly_in": LIVE_HOURLY_INPUT_VOLUME_SQL,
     "stream_volume_hourly_out": LIVE_HOURLY_OUTPUT_VOLUME_SQL,
+    "archive_sink": ARCHIVED_LINES_SQL,
 }

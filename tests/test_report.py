@@ -14,6 +14,7 @@ from satstream.plans import (
     report_results,
     run_report,
 )
+from satstream.plans import datasets
 from satstream.plans.datasets import archived_transactions
 from satstream.sources import FolderTopics, archive_listing_lines, published
 
@@ -79,3 +80,19 @@ def test_fused_plan_reads_the_shared_aggregates(spark, data_root):
     assert plan.count("Scan ExistingRDD") + plan.count("ExistingRDD") >= 7
     assert plan.count("from_json") <= 2
     assert sorted(r.topic for r in messages.select("topic").distinct().collect()) == sorted(REPORT_TOPICS)
+
+
+def _without_run_time(df):
+    rows = []
+    for r in df.collect():
+        value = json.loads(r.value)
+        value.pop("processed_at", None)
+        rows.append((r.topic, json.dumps(value, sort_keys=True)))
+    return sorted(rows)
+
+
+def test_report_from_the_archived_topic_equals_report_of_its_records(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    archived = datasets.topic_to_report(spark, folder)
+    direct = report_messages(fused_results(datasets.feed_transactions(spark, folder)))
+    assert _without_run_time(archived) == _without_run_time(direct)
