@@ -62,9 +62,14 @@ def legs(transactions: DataFrame, side: str) -> DataFrame:
 
 
 def processing_stamp(as_of: dt.datetime | None = None) -> Column:
-    """The run time, or a fixed instant for repeatable results."""
+    """The run time, or a fixed instant for repeatable results.
+
+    A naive ``as_of`` is read as UTC, whatever the local or session zone.
+    """
     if as_of is None:
         return F.current_timestamp()
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     return F.lit(as_of).cast("timestamp")
 
 

@@ -101,3 +101,21 @@ def test_no_python_evaluation(spark):
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_fixed_stamp_is_utc_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = ops.top_addresses(_ties(spark), n=1, as_of=AS_OF).selectExpr("unix_seconds(processed_at) AS s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows[0].s == int(AS_OF.replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_windows_are_utc_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = ops.top_per_window(_ties(spark), "1 day").selectExpr("unix_seconds(window_start) AS s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {r.s % 86400 for r in rows} == {0}
