@@ -3,8 +3,7 @@
     python -m satstream fanout  --kafka broker:9092 --checkpoints s3a://b/ck/fanout
     python -m satstream archive --kafka broker:9092 --archive s3a://b/archive --checkpoints s3a://b/ck/archive
     python -m satstream report  --archive s3a://b/archive --kafka broker:9092
-    python -m satstream live    --kafka broker:9092 --series activity --table s3a://b/live/activity \\
-                                --checkpoints s3a://b/ck/live-activity
+    python -m satstream live    --kafka broker:9092 --table s3a://b/live/hourly --checkpoints s3a://b/ck/live
 
 ``--folder ROOT`` replaces ``--kafka`` with topics kept as Parquet folders.
 Staged tables and default checkpoints go under ``spark.checkpoint.dir``.
@@ -66,8 +65,7 @@ def parser() -> argparse.ArgumentParser:
     rep.add_argument("--archive", required=True, help="archive root")
     rep.add_argument("--start", help="first arrival hour, YYYY-MM-DDTHH (UTC)")
     rep.add_argument("--end", help="arrival hour to stop before, YYYY-MM-DDTHH (UTC)")
-    live = job("live", "Keep an hourly series live over the raw topic")
-    live.add_argument("--series", choices=("activity", "inputs", "outputs"), required=True)
+    live = job("live", "Keep the hourly activity and volume series live over the raw topic")
     live.add_argument("--table", required=True, help="folder of the series' updates")
     live.add_argument("--checkpoints", required=True)
     return top
@@ -88,5 +86,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         lines = archive_folder_lines(spark, topic_folder(args.archive), _hour(args.start), _hour(args.end))
         run_report(spark, lines, topics, staging=fresh_folder(spark, "report-staging"))
     elif args.job == "live":
-        query = start_live_series(spark, topics, args.series, args.table, args.checkpoints, trigger=_trigger(args))
+        query = start_live_series(spark, topics, args.table, args.checkpoints, trigger=_trigger(args))
         await_all([query])

@@ -4,13 +4,14 @@ unless its docstring says otherwise."""
 from .decode import decode_records, decode_text, filter_unconfirmed, message_view
 from .partitioning import spread
 from .rankings import top_addresses, top_overall, top_per_window, top_transactions
-from .series import activity, volume, windowed
+from .series import activity, hourly_totals, series_from_totals, volume, windowed
 from .transactions import (
     legs,
     legs_in,
     legs_out,
     normalize_transactions,
     processing_stamp,
+    transaction_totals,
     tx_headers,
 )
 
@@ -19,17 +20,20 @@ __all__ = [
     "decode_records",
     "decode_text",
     "filter_unconfirmed",
+    "hourly_totals",
     "legs",
     "legs_in",
     "legs_out",
     "message_view",
     "normalize_transactions",
     "processing_stamp",
+    "series_from_totals",
     "spread",
     "top_addresses",
     "top_overall",
     "top_per_window",
     "top_transactions",
+    "transaction_totals",
     "tx_headers",
     "volume",
     "windowed",

@@ -117,3 +117,43 @@ def volume(
     )
     out = out.select(*by, "window_start", "window_end", to_btc(F.col("sat")).alias("total"))
     return out.orderBy(*by, "window_start") if sort else out
+
+
+def hourly_totals(totals: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Per window: summed size, hashed count, and each side's leg count and sum.
+
+    ``totals`` are per-transaction totals (:func:`transaction_totals`).  One
+    aggregation serves the activity series and both volume series; no leg
+    is exploded.  Works on streaming frames.
+    """
+    out = totals.where(F.col("timestamp").isNotNull()).groupBy(
+        F.window("timestamp", duration).alias("_w")
+    ).agg(
+        F.sum("size").alias("size_total"),
+        F.count("hash").alias("hashed"),
+        F.sum("in_n").alias("in_n"),
+        F.sum("in_sat").alias("in_sat"),
+        F.sum("out_n").alias("out_n"),
+        F.sum("out_sat").alias("out_sat"),
+    )
+    return out.select(
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        "size_total", "hashed", "in_n", "in_sat", "out_n", "out_sat",
+    )
+
+
+def series_from_totals(windows: DataFrame, series: str) -> DataFrame:
+    """One series from :func:`hourly_totals` rows.
+
+    ``activity`` gives ``total`` (size) and ``count``; ``inputs`` and
+    ``outputs`` give the BTC ``total`` of windows holding legs of that side.
+    """
+    bounds = ["window_start", "window_end"]
+    if series == "activity":
+        return windows.select(*bounds, F.col("size_total").alias("total"), F.col("hashed").alias("count"))
+    if series == "inputs":
+        return windows.where(F.col("in_n") > 0).select(*bounds, to_btc(F.col("in_sat")).alias("total"))
+    if series == "outputs":
+        return windows.where(F.col("out_n") > 0).select(*bounds, to_btc(F.col("out_sat")).alias("total"))
+    raise ValueError(f"unknown series {series!r}")

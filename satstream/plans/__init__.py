@@ -7,7 +7,6 @@ from .report import (
     report_messages,
     report_results,
     run_report,
-    transaction_totals,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "report_messages",
     "report_results",
     "run_report",
-    "transaction_totals",
 ]

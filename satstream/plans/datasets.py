@@ -275,12 +275,12 @@ def topic_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _live(spark: SparkSession, data_dir: str, series: str) -> DataFrame:
     work = fresh_folder(spark, f"live_{series}")
     query = start_live_series(
-        spark, feed_topics(data_dir), series, f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP
+        spark, feed_topics(data_dir), f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return live_snapshot(spark, f"{work}/series")
+    return live_snapshot(spark, f"{work}/series", series)
 
 
 def stream_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,13 @@ from ..operators import (
     filter_unconfirmed,
     legs,
     normalize_transactions,
+    hourly_totals,
     processing_stamp,
+    series_from_totals,
     top_addresses,
     top_per_window,
     top_transactions,
+    transaction_totals,
     volume,
 )
 from ..sources import Topics, scan_archive, write_topics
@@ -83,34 +86,6 @@ def report_results(
     }
 
 
-def _side_totals(leg_list: str) -> list:
-    """Per-transaction leg count and exact amount sum of one side, no explode."""
-    amounts = F.filter(F.col(leg_list)["value_sat"], lambda v: v.isNotNull())
-    count = F.when(F.col(leg_list).isNull(), F.lit(0)).otherwise(F.size(leg_list))
-    total = F.aggregate(amounts, F.lit(None).cast("bigint"), lambda acc, v: F.coalesce(acc, F.lit(0)) + v)
-    return [count, total]
-
-
-def transaction_totals(transactions: DataFrame) -> DataFrame:
-    """``timestamp, hash, size`` with each side's leg count and satoshi sum.
-
-    The sums skip null amounts and are null when no amount is known, so
-    adding them up per window or per hash gives the same totals as adding
-    up the legs themselves.
-    """
-    in_n, in_sat = _side_totals("inputs")
-    out_n, out_sat = _side_totals("outputs")
-    return transactions.select(
-        "timestamp",
-        "hash",
-        "size",
-        in_n.alias("in_n"),
-        in_sat.alias("in_sat"),
-        out_n.alias("out_n"),
-        out_sat.alias("out_sat"),
-    )
-
-
 _DAY_MICROS = 86_400_000_000
 
 
@@ -137,30 +112,11 @@ def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) ->
     stamp = processing_stamp(as_of)
     totals = transaction_totals(transactions)
 
-    hourly = (
-        totals.where(F.col("timestamp").isNotNull())
-        .groupBy(F.window("timestamp", "1 hour").alias("_w"))
-        .agg(
-            F.sum("size").alias("size_total"),
-            F.count("hash").alias("hashed"),
-            F.sum("in_n").alias("in_n"),
-            F.sum("in_sat").alias("in_sat"),
-            F.sum("out_n").alias("out_n"),
-            F.sum("out_sat").alias("out_sat"),
-        )
-        .checkpoint()
-    )
-    window_cols = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")]
+    hourly = hourly_totals(totals, "1 hour").checkpoint()
     results = {
-        ACTIVITY_HOURLY_TOPIC: hourly.select(
-            *window_cols, F.col("size_total").alias("total"), F.col("hashed").alias("count")
-        ),
-        VOLUME_HOURLY_IN_TOPIC: hourly.where(F.col("in_n") > 0).select(
-            *window_cols, to_btc(F.col("in_sat")).alias("total")
-        ),
-        VOLUME_HOURLY_OUT_TOPIC: hourly.where(F.col("out_n") > 0).select(
-            *window_cols, to_btc(F.col("out_sat")).alias("total")
-        ),
+        ACTIVITY_HOURLY_TOPIC: series_from_totals(hourly, "activity"),
+        VOLUME_HOURLY_IN_TOPIC: series_from_totals(hourly, "inputs"),
+        VOLUME_HOURLY_OUT_TOPIC: series_from_totals(hourly, "outputs"),
     }
 
     both = transactions.select(

@@ -10,7 +10,7 @@ from .fanout import (
     start_fanout,
     transactions_of,
 )
-from .live import live_series, live_snapshot, start_live_series
+from .live import SERIES, live_snapshot, live_totals, start_live_series
 
 __all__ = [
     "FANOUT_TOPICS",
@@ -18,7 +18,8 @@ __all__ = [
     "await_all",
     "await_any",
     "fanout_output",
-    "live_series",
+    "SERIES",
+    "live_totals",
     "live_snapshot",
     "run_fanout",
     "start_archiver",

@@ -1,10 +1,15 @@
 """Hourly series kept live over the raw topic stream.
 
-A streaming aggregation per event-time window, in update mode and without a
-watermark: a record arriving hours late still updates its window, so the
-latest value of every window always equals the batch series over the same
-records.  State holds one row per window (a few thousand per year of hourly
-windows), so it stays small without eviction.
+One streaming aggregation keeps, per event-time window, the summed size and
+hashed count of transactions and each side's leg count and satoshi sum.
+The activity series and both volume series are read from it, so the topic
+is decoded once and one small state store serves all three.
+
+The aggregation runs in update mode without a watermark: a record arriving
+hours late still updates its window, so the latest value of every window
+always equals the batch series over the same records.  State holds one row
+per window (a few thousand per year of hourly windows), so it stays small
+without eviction.
 
 Each micro-batch's changed windows are written to ``<table>/batch=<id>``,
 replacing that folder if the batch is replayed after a failure; the current
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import activity, legs, volume
+from ..operators import hourly_totals, series_from_totals, transaction_totals
 from ..schema import RAW_TOPIC
 from ..sources import Topics, read_topic_stream
 from .fanout import transactions_of
@@ -28,28 +33,22 @@ from .fanout import transactions_of
 SERIES = ("activity", "inputs", "outputs")
 
 
-def live_series(records: DataFrame, series: str, duration: str = "1 hour") -> DataFrame:
-    """Windowed aggregate of one series over a (streaming) frame of records."""
-    tx = transactions_of(records)
-    if series == "activity":
-        return activity(tx, duration, sort=False)
-    if series in ("inputs", "outputs"):
-        return volume(legs(tx, series), duration, sort=False)
-    raise ValueError(f"series must be one of {SERIES}, not {series!r}")
+def live_totals(records: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Per-window totals of a (streaming) frame of topic records."""
+    return hourly_totals(transaction_totals(transactions_of(records)), duration)
 
 
 def start_live_series(
     spark: SparkSession,
     source: Topics,
-    series: str,
     table: str,
     checkpoint: str,
     duration: str = "1 hour",
     trigger: Mapping[str, object] | None = None,
     topic: str = RAW_TOPIC,
 ) -> StreamingQuery:
-    """Start keeping one series live in ``table``."""
-    aggregated = live_series(read_topic_stream(spark, source, topic), series, duration)
+    """Start keeping the per-window totals of ``topic`` live in ``table``."""
+    aggregated = live_totals(read_topic_stream(spark, source, topic), duration)
     root = table.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -65,13 +64,14 @@ def start_live_series(
     return writer.start()
 
 
-def live_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The current series: each window's newest row, oldest window first."""
+def live_snapshot(spark: SparkSession, table: str, series: str) -> DataFrame:
+    """One current series: each window's newest totals, oldest window first."""
+    if series not in SERIES:
+        raise ValueError(f"series must be one of {SERIES}, not {series!r}")
     updates = spark.read.parquet(table)
     values = [c for c in updates.columns if c not in ("window_start", "batch")]
     latest = updates.groupBy("window_start").agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("_row")
     )
-    return latest.select("window_start", *[F.col(f"_row.{c}").alias(c) for c in values]).orderBy(
-        "window_start"
-    )
+    windows = latest.select("window_start", *[F.col(f"_row.{c}").alias(c) for c in values])
+    return series_from_totals(windows, series).orderBy("window_start")

@@ -93,15 +93,13 @@ def test_live_series_updates_late_windows(spark):
     ]
 
     def run():
-        start_live_series(
-            spark, source, "activity", f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP
-        ).awaitTermination()
+        start_live_series(spark, source, f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP).awaitTermination()
 
     _append(spark, source, early)
     run()
     _append(spark, source, late, start=utc(2021, 1, 1, 5), first_offset=1)
     run()
-    got = [(r.window_start, r.total, r["count"]) for r in live_snapshot(spark, f"{work}/series").collect()]
+    got = [(r.window_start, r.total, r["count"]) for r in live_snapshot(spark, f"{work}/series", "activity").collect()]
     batch = ops.activity(_batch_tx(spark, early + late), "1 hour").collect()
     assert got == [(r.window_start, r.total, r["count"]) for r in batch]
     assert got[0] == (dt.datetime(2021, 1, 1, 0), 15, 2)
@@ -111,10 +109,8 @@ def test_live_volume_matches_batch(spark):
     work = tempfile.mkdtemp(prefix="live-volume-")
     source = FolderTopics(f"{work}/in")
     _append(spark, source, EDGE_MESSAGES)
-    start_live_series(
-        spark, source, "outputs", f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP
-    ).awaitTermination()
-    got = live_snapshot(spark, f"{work}/series").select("window_start", "window_end", "total")
+    start_live_series(spark, source, f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP).awaitTermination()
+    got = live_snapshot(spark, f"{work}/series", "outputs")
     want = ops.volume(ops.legs(_batch_tx(spark, EDGE_MESSAGES), "outputs"), "1 hour")
     assert got.collect() == want.collect()
     assert got.where(F.col("total").isNull()).count() == 0
