@@ -15,7 +15,7 @@ def _reference(folder: str, sql: str):
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con.execute(sql).to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 @pytest.mark.parametrize("name", sorted(BY_DATASET))
