@@ -3,9 +3,11 @@
 from .amounts import btc_total, to_btc
 from .envelope import is_valid_envelope, parse_envelope
 from .messages import row_json, to_messages
-from .timefn import MAX_EPOCH_SECONDS, duration_micros, event_time, window_bounds
+from .timefn import DAY_MICROS, HOUR_MICROS, MAX_EPOCH_SECONDS, duration_micros, event_time, window_bounds
 
 __all__ = [
+    "DAY_MICROS",
+    "HOUR_MICROS",
     "MAX_EPOCH_SECONDS",
     "btc_total",
     "duration_micros",

@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 # must fit a signed 64-bit integer, less four weeks kept free for window ends.
 MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000 - 28 * 86_400
 
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 86_400_000_000
+
 _UNIT_MICROS = {
     "microsecond": 1,
     "millisecond": 1_000,
     "second": 1_000_000,
     "minute": 60_000_000,
-    "hour": 3_600_000_000,
-    "day": 86_400_000_000,
-    "week": 7 * 86_400_000_000,
+    "hour": HOUR_MICROS,
+    "day": DAY_MICROS,
+    "week": 7 * DAY_MICROS,
 }
 
 _PART = re.compile(r"\s*(\d+)\s*([a-z]+?)s?\s*(?=\d|$)")

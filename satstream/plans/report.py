@@ -16,13 +16,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import to_btc, to_messages
+from ..functions import DAY_MICROS, to_btc, to_messages
 from ..operators import (
     activity,
     filter_unconfirmed,
+    hourly_totals,
     legs,
     normalize_transactions,
-    hourly_totals,
     processing_stamp,
     series_from_totals,
     top_addresses,
@@ -86,9 +86,6 @@ def report_results(
     }
 
 
-_DAY_MICROS = 86_400_000_000
-
-
 def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
     """The eight results of :func:`report_results`, with shared passes.
 
@@ -103,9 +100,9 @@ def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) ->
       windows that hold at least one of its legs.
     * Both leg sides are exploded once into ``(side, day, address)`` totals
       (untimed legs under a null day).  That single aggregation feeds the
-      daily leaderboards (timed days, dense rank per side and day) and the
-      all-time lists (summed again per side and address), and Spark reuses
-      its shuffle for both.
+      daily leaderboards (timed days, dense rank per side and day, limited
+      per task before the shuffle) and the all-time lists (summed again per
+      side and address, first ten per side).
     * The transaction list sums per-transaction output totals by hash.
     """
     shared_root(transactions.sparkSession)
@@ -119,19 +116,18 @@ def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) ->
         VOLUME_HOURLY_OUT_TOPIC: series_from_totals(hourly, "outputs"),
     }
 
+    def tagged(side: str):
+        return F.transform(
+            F.coalesce(side, F.array()), lambda leg: F.struct(F.lit(side).alias("side"), leg.alias("leg"))
+        )
+
     both = transactions.select(
-        "timestamp",
-        F.explode(
-            F.concat(
-                F.transform(F.coalesce("inputs", F.array()), lambda leg: F.struct(F.lit("inputs").alias("side"), leg.alias("leg"))),
-                F.transform(F.coalesce("outputs", F.array()), lambda leg: F.struct(F.lit("outputs").alias("side"), leg.alias("leg"))),
-            )
-        ).alias("_l"),
+        "timestamp", F.explode(F.concat(tagged("inputs"), tagged("outputs"))).alias("_l")
     )
     micros = F.unix_micros(F.col("timestamp"))
     day_totals = both.groupBy(
         F.col("_l.side").alias("side"),
-        (micros - F.pmod(micros, F.lit(_DAY_MICROS))).alias("day"),
+        (micros - F.pmod(micros, F.lit(DAY_MICROS))).alias("day"),
         F.col("_l.leg.address").alias("address"),
     ).agg(F.sum("_l.leg.value_sat").alias("sat")).checkpoint()
 
@@ -144,7 +140,7 @@ def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) ->
         .select(
             "side",
             F.timestamp_micros(F.col("day")).alias("window_start"),
-            F.timestamp_micros(F.col("day") + F.lit(_DAY_MICROS)).alias("window_end"),
+            F.timestamp_micros(F.col("day") + F.lit(DAY_MICROS)).alias("window_end"),
             "address",
             "total",
             "rank",

@@ -22,12 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions import DAY_MICROS, HOUR_MICROS
 from ..schema import RAW_TOPIC
 from ..sources import Topics, read_topic_stream, topic_folder
 
-_DAY_MICROS = 86_400_000_000
-_HOUR_MICROS = 3_600_000_000
-
 ROTATE_EVERY = "10 minutes"
 MAX_LINES_PER_FILE = 100_000
 
@@ -39,8 +37,8 @@ def archive_rows(records: DataFrame) -> DataFrame:
     record time's microseconds, so they are UTC whatever the session zone.
     """
     micros = F.unix_micros(F.col("timestamp"))
-    day = (micros - F.pmod(micros, F.lit(_DAY_MICROS))) / F.lit(_DAY_MICROS)
-    hour = F.pmod(micros, F.lit(_DAY_MICROS)) / F.lit(_HOUR_MICROS)
+    day = (micros - F.pmod(micros, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)
+    hour = F.pmod(micros, F.lit(DAY_MICROS)) / F.lit(HOUR_MICROS)
     return records.where(F.col("value").isNotNull()).select(
         F.regexp_replace(F.col("value").cast("string"), "[\\r\\n]", " ").alias("line"),
         F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd").alias("date"),
