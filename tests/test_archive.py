@@ -38,12 +38,14 @@ def _archive(spark, topics, work, **kwargs):
 
 
 def test_rows_use_record_time_in_utc(spark):
+    # A made-up message, stamped one second into the next hour.
     msgs = ['{"op":"utx","x":{"time":1609462799}}']
     rows = archive_rows(records(spark, msgs, start=utc(2021, 1, 1, 1, 0, 5))).collect()
     assert [(r.date, r.hour) for r in rows] == [("2021-01-01", "01")]
 
 
 def test_line_breaks_become_spaces_and_null_values_are_skipped(spark):
+    # Made-up values: one pretty-printed, one null, one broken on purpose.
     msgs = ['{"op":"utx",\r\n"x":{}}', None, "not json\nat all"]
     rows = archive_rows(records(spark, msgs)).collect()
     assert [r.line for r in rows] == ['{"op":"utx",  "x":{}}', "not json at all"]
@@ -84,6 +86,7 @@ def test_restart_writes_only_new_records(spark):
 
 def test_everything_is_archived_unfiltered(spark):
     work = tempfile.mkdtemp(prefix="archive-all-")
+    # Made-up values, including a deliberately broken one and a null.
     msgs = ['{"op":"utx","x":{}}', '{"op":"block"}', "broken {", '{"op":"utx","x":{}}', None]
     topics = _topic(spark, f"{work}/topics", msgs)
     folder = _archive(spark, topics, work)
@@ -91,6 +94,7 @@ def test_everything_is_archived_unfiltered(spark):
 
 
 def _listing(spark):
+    # A made-up object listing around one day of arrival folders.
     keys = [
         ("topics/transactions-raw/date=2025-05-09/hour=23/transactions-raw+0+1.json", 1, '{"op":"utx","x":{"hash":"before"}}'),
         ("topics/transactions-raw/date=2025-05-10/hour=00/transactions-raw+0+2.json", 1, '{"op":"utx","x":{"hash":"first","time":1746831540}}'),

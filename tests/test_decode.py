@@ -88,6 +88,7 @@ def test_valid_variants_are_kept(spark):
 
 
 def test_op_is_matched_exactly(spark):
+    # Made-up messages of other kinds.
     msgs = [
         '{"op":"utx","x":{"hash":"keep"}}',
         '{"op":"UTX","x":{"hash":"upper"}}',

@@ -85,6 +85,7 @@ def test_window_pairs_are_published_as_an_object(spark):
 def test_live_series_updates_late_windows(spark):
     work = tempfile.mkdtemp(prefix="live-")
     source = FolderTopics(f"{work}/in")
+    # Made-up messages.
     early = ['{"op":"utx","x":{"hash":"a","time":1609459200,"size":10}}']
     # Arrives hours later but belongs to the first hour.
     late = [

@@ -6,6 +6,7 @@ from satstream.sources import FolderTopics, KafkaTopics, published, write_topics
 
 
 def test_kafka_reads_from_earliest_and_tolerates_lost_offsets():
+    # A made-up broker address and security option.
     kafka = KafkaTopics("broker:9092", {"kafka.security.protocol": "SSL"}, min_partitions=64, max_offsets_per_trigger=10**6)
     stream = kafka.source_options("transactions-raw", streaming=True)
     assert stream == {
