@@ -71,8 +71,8 @@ def archive_folder_lines(
     """
     files = spark.read.format("text").load(folder)
     lines = files.select(
-        F.col("date").cast("date").alias("date"),
-        F.col("hour").cast("int").alias("hour"),
+        F.col("date").try_cast("date").alias("date"),
+        F.col("hour").try_cast("int").alias("hour"),
         F.col("value").alias("line"),
     )
     if start is not None or end is not None:
@@ -94,7 +94,7 @@ def archive_listing_lines(
     """``date, hour, line`` from ``object_key, line`` rows of the archive.
 
     ``date`` and ``hour`` come from the ``date=``/``hour=`` parts of the
-    key.  A range first bounds ``object_key`` (keys sort by folder, so the
+    key (null for a key outside that layout, which never fails the scan).  A range first bounds ``object_key`` (keys sort by folder, so the
     bound reaches the Parquet reader and skips row groups), then checks
     the parsed folder exactly.
     """
@@ -104,8 +104,8 @@ def archive_listing_lines(
     if end is not None:
         rows = rows.where(F.col("object_key") < F.lit(_key_bound(prefix, end)))
     parsed = rows.select(
-        F.to_date(F.regexp_extract("object_key", _FOLDER_PATTERN, 1), "yyyy-MM-dd").alias("date"),
-        F.regexp_extract("object_key", _FOLDER_PATTERN, 2).cast("int").alias("hour"),
+        F.regexp_extract("object_key", _FOLDER_PATTERN, 1).try_cast("date").alias("date"),
+        F.regexp_extract("object_key", _FOLDER_PATTERN, 2).try_cast("int").alias("hour"),
         F.col("line"),
     )
     if start is not None or end is not None:

@@ -143,3 +143,15 @@ def test_scan_keeps_other_ops_and_repeats(spark):
     got = scan_archive(lines).groupBy("op").count().orderBy("op").collect()
     assert [(r.op, r["count"]) for r in got] == [("block", 1), ("utx", 4)]
     assert scan_archive(lines).where(F.col("date").isNull()).count() == 0
+
+
+def test_keys_outside_the_layout_never_fail_the_scan(spark):
+    # Made-up keys: one outside the folder layout, one with an impossible date.
+    rows = [
+        ("topics/transactions-raw/date=2025-05-10/hour=00/a.json", 1, "{}"),
+        ("elsewhere/a.json", 1, "{}"),
+        ("topics/transactions-raw/date=2025-13-45/hour=99/a.json", 1, "{}"),
+    ]
+    listing = spark.createDataFrame(rows, "object_key string, line_no int, line string")
+    got = sorted(((str(r.date), r.hour) for r in archive_listing_lines(listing).collect()), key=repr)
+    assert got == [("2025-05-10", 0), ("None", 99), ("None", None)]
