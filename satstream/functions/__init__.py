@@ -1,6 +1,6 @@
 """Column-level building blocks shared by the operators."""
 
-from .amounts import btc_total, to_btc
+from .amounts import EXACT_SUM_TYPE, btc_total, exact, exact_sum, to_btc
 from .envelope import is_valid_envelope, parse_envelope
 from .messages import row_json, to_messages
 from .timefn import DAY_MICROS, HOUR_MICROS, MAX_EPOCH_SECONDS, duration_micros, event_time, window_bounds
@@ -9,7 +9,10 @@ __all__ = [
     "DAY_MICROS",
     "HOUR_MICROS",
     "MAX_EPOCH_SECONDS",
+    "EXACT_SUM_TYPE",
     "btc_total",
+    "exact",
+    "exact_sum",
     "duration_micros",
     "event_time",
     "is_valid_envelope",

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import duration_micros, to_btc
+from ..functions import duration_micros, exact_sum, to_btc
 
 _PANE, _START = "_pane_start", "_window_start"
 
@@ -111,7 +111,7 @@ def volume(
         legs,
         duration,
         slide,
-        partial={"sat": F.sum("value_sat")},
+        partial={"sat": exact_sum(F.col("value_sat"))},
         merge={"sat": F.sum("sat")},
         by=by,
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import event_time, to_btc
+from ..functions import EXACT_SUM_TYPE, event_time, exact, to_btc
 from ..schema import NARROW_LEG_TYPE
 
 SIDES = ("inputs", "outputs")
@@ -95,7 +95,8 @@ def _side_totals(leg_list: str) -> list:
     """Per-transaction leg count and exact amount sum of one side, no explode."""
     amounts = F.filter(F.col(leg_list)["value_sat"], lambda v: v.isNotNull())
     count = F.when(F.col(leg_list).isNull(), F.lit(0)).otherwise(F.size(leg_list))
-    total = F.aggregate(amounts, F.lit(None).cast("bigint"), lambda acc, v: F.coalesce(acc, F.lit(0)) + v)
+    zero = exact(F.lit(0))
+    total = F.aggregate(amounts, F.lit(None).cast(EXACT_SUM_TYPE), lambda acc, v: F.coalesce(acc, zero) + exact(v))
     return [count, total]
 
 

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import DAY_MICROS, to_btc, to_messages
+from ..functions import DAY_MICROS, exact_sum, to_btc, to_messages
 from ..operators import (
     activity,
     filter_unconfirmed,
@@ -129,7 +129,7 @@ def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) ->
         F.col("_l.side").alias("side"),
         (micros - F.pmod(micros, F.lit(DAY_MICROS))).alias("day"),
         F.col("_l.leg.address").alias("address"),
-    ).agg(F.sum("_l.leg.value_sat").alias("sat")).checkpoint()
+    ).agg(exact_sum(F.col("_l.leg.value_sat")).alias("sat")).checkpoint()
 
     per_day = Window.partitionBy("side", "day").orderBy(F.desc_nulls_last("total"))
     daily = (

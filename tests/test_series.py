@@ -106,3 +106,13 @@ def test_repartitioning_changes_nothing(spark):
 def test_slide_longer_than_window_is_rejected(spark):
     with pytest.raises(ValueError):
         ops.volume(_random_legs(spark, 1, n=5), "30 minutes", "1 hour")
+
+
+def test_huge_amounts_never_overflow(spark):
+    # Made-up amounts near the 64-bit limit; their sum does not fit 64 bits.
+    big = 9_000_000_000_000_000_000
+    rows = [(dt.datetime(2021, 1, 1, 0, 5), "h", "a", big), (dt.datetime(2021, 1, 1, 0, 6), "h", "a", big)]
+    legs = spark.createDataFrame(rows, "timestamp timestamp, hash string, address string, value_sat bigint")
+    assert ops.volume(legs, "1 hour").first().total == 2 * big / 1e8
+    assert ops.volume(legs, "1 hour", "30 minutes").first().total == 2 * big / 1e8
+    assert ops.top_per_window(legs, "1 day").first().total == 2 * big / 1e8
