@@ -20,7 +20,6 @@ from pyspark.sql import SparkSession
 from .plans import run_report
 from .sources import FolderTopics, KafkaTopics, Topics, archive_folder_lines, topic_folder
 from .streaming import await_all, run_fanout, start_archiver, start_live_series
-from .workspace import fresh_folder
 
 
 def _topics(args: argparse.Namespace) -> Topics:
@@ -84,7 +83,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         await_all([query])
     elif args.job == "report":
         lines = archive_folder_lines(spark, topic_folder(args.archive), _hour(args.start), _hour(args.end))
-        run_report(spark, lines, topics, staging=fresh_folder(spark, "report-staging"))
+        run_report(spark, lines, topics)
     elif args.job == "live":
         query = start_live_series(spark, topics, args.table, args.checkpoints, trigger=_trigger(args))
         await_all([query])

@@ -212,7 +212,7 @@ def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch report over the archive and return its ``topic, value`` messages."""
     work = fresh_folder(spark, "batch_report")
     out = FolderTopics(root=f"{work}/topics")
-    run_report(spark, archive_lines_of(spark, data_dir), out, staging=f"{work}/staged")
+    run_report(spark, archive_lines_of(spark, data_dir), out)
     return published(spark, out, REPORT_TOPICS)
 
 
@@ -268,7 +268,7 @@ def topic_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _archive_feed(spark, data_dir, work)
     out = FolderTopics(root=f"{work}/topics")
     lines = archive_folder_lines(spark, topic_folder(root))
-    run_report(spark, lines, out, staging=f"{work}/staged")
+    run_report(spark, lines, out)
     return published(spark, out, REPORT_TOPICS)
 
 

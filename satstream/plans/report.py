@@ -32,7 +32,7 @@ from ..operators import (
     volume,
 )
 from ..sources import Topics, scan_archive, write_topics
-from ..workspace import shared_root
+from ..workspace import fresh_folder, remove_own_folder, shared_root
 
 # Topic names of the eight results, in the order they are described.
 ACTIVITY_HOURLY_TOPIC = "groupTxByHour"
@@ -184,14 +184,22 @@ def run_report(
     spark: SparkSession,
     lines: DataFrame,
     topics: Topics,
-    staging: str,
+    staging: str | None = None,
     as_of: dt.datetime | None = None,
 ) -> None:
     """Scan ``date, hour, line`` archive rows once and publish the eight topics.
 
-    ``staging`` is a new folder (in the shared checkpoint folder) for the
-    narrow transaction table this run writes and reads back.
+    The narrow transaction table is written to ``staging`` (a folder that
+    must not exist yet, kept afterwards) or, by default, to a new folder
+    under the shared checkpoint folder that is removed once the topics are
+    published.
     """
-    archive_transactions(lines).write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
-    write_topics(report_messages(fused_results(staged, as_of)), topics)
+    own = staging is None
+    folder = fresh_folder(spark, "report-staging") if own else staging
+    archive_transactions(lines).write.mode("errorifexists").parquet(folder)
+    try:
+        staged = spark.read.parquet(folder)
+        write_topics(report_messages(fused_results(staged, as_of)), topics)
+    finally:
+        if own:
+            remove_own_folder(spark, folder)

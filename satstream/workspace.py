@@ -28,3 +28,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this run created with :func:`fresh_folder`.
+
+    Only for folders made in the same run; paths from arguments, settings
+    or data are never removed.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -96,3 +96,15 @@ def test_report_from_the_archived_topic_equals_report_of_its_records(spark, data
     archived = datasets.topic_to_report(spark, folder)
     direct = report_messages(fused_results(datasets.feed_transactions(spark, folder)))
     assert _without_run_time(archived) == _without_run_time(direct)
+
+
+def test_default_staging_is_removed_after_publishing(spark):
+    import glob
+
+    from satstream.workspace import shared_root
+
+    root = shared_root(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/report-staging-*"))
+    work = tempfile.mkdtemp(prefix="report-default-")
+    run_report(spark, archive_listing_lines(_listing(spark)), FolderTopics(f"{work}/topics"), as_of=AS_OF)
+    assert set(glob.glob(f"{root}/report-staging-*")) == before
