@@ -70,6 +70,9 @@ def archive_folder_lines(
     are spread over every core before decoding.
     """
     files = spark.read.format("text").load(folder)
+    if "date" not in files.columns:
+        # An archive without files has no partition folders to name the columns.
+        files = files.select("value", F.lit(None).alias("date"), F.lit(None).alias("hour"))
     lines = files.select(
         F.col("date").try_cast("date").alias("date"),
         F.col("hour").try_cast("int").alias("hour"),

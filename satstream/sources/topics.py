@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,10 +90,16 @@ def read_topic_stream(spark: SparkSession, topics: Topics, topic: str) -> DataFr
 
 
 def read_topic(spark: SparkSession, topics: Topics, topic: str) -> DataFrame:
-    """Every record of one topic, as a batch."""
+    """Every record of one topic, as a batch (empty if none was published)."""
     if isinstance(topics, KafkaTopics):
         return spark.read.format("kafka").options(**topics.source_options(topic, False)).load()
-    return spark.read.schema(RECORD_SCHEMA).parquet(topics.path(topic))
+    try:
+        return spark.read.schema(RECORD_SCHEMA).parquet(topics.path(topic))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Nothing has been published on this topic yet.
+        return spark.createDataFrame([], RECORD_SCHEMA)
 
 
 def published(spark: SparkSession, topics: Topics, names: Iterable[str]) -> DataFrame:

@@ -32,3 +32,11 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf_small(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+def table_folder(data_root: str, scale: str) -> str:
+    """The folder of one scale; the odd copy may sit beside the scale folders."""
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under {data_root}")
+    return folder

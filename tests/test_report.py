@@ -19,6 +19,7 @@ from satstream.plans.datasets import archived_transactions
 from satstream.sources import FolderTopics, archive_listing_lines, published
 
 from .arrowcmp import assert_same_rows
+from .conftest import table_folder
 from .records import EDGE_MESSAGES
 
 AS_OF = dt.datetime(2024, 1, 1)
@@ -66,7 +67,7 @@ def test_results_cover_eight_topics(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_fused_results_equal_separate_results(spark, data_root, scale):
-    tx = archived_transactions(spark, f"{data_root}/{scale}")
+    tx = archived_transactions(spark, table_folder(data_root, scale))
     separate = report_results(tx, AS_OF, sort=False)
     fused = fused_results(tx, AS_OF)
     for topic in REPORT_TOPICS:
