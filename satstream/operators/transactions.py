@@ -92,11 +92,19 @@ def legs_out(transactions: DataFrame, as_of: dt.datetime | None = None) -> DataF
 
 
 def _side_totals(leg_list: str) -> list:
-    """Per-transaction leg count and exact amount sum of one side, no explode."""
-    amounts = F.filter(F.col(leg_list)["value_sat"], lambda v: v.isNotNull())
-    count = F.when(F.col(leg_list).isNull(), F.lit(0)).otherwise(F.size(leg_list))
+    """Per-transaction leg count and exact amount sum of one side, no explode.
+
+    Both read only the amounts of the list, so a Parquet scan of staged
+    transactions skips the addresses.
+    """
+    values = F.col(leg_list)["value_sat"]
+    count = F.when(values.isNull(), F.lit(0)).otherwise(F.size(values))
     zero = exact(F.lit(0))
-    total = F.aggregate(amounts, F.lit(None).cast(EXACT_SUM_TYPE), lambda acc, v: F.coalesce(acc, zero) + exact(v))
+    total = F.aggregate(
+        F.filter(values, lambda v: v.isNotNull()),
+        F.lit(None).cast(EXACT_SUM_TYPE),
+        lambda acc, v: F.coalesce(acc, zero) + exact(v),
+    )
     return [count, total]
 
 
