@@ -86,14 +86,31 @@ def report_results(
     }
 
 
-def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+def _materialize(df: DataFrame, work: str | None, name: str, partition: str | None = None) -> DataFrame:
+    """Compute ``df`` once: as Parquet under ``work``, else as a checkpoint."""
+    if work is None:
+        return df.checkpoint()
+    path = f"{work.rstrip('/')}/{name}"
+    writer = df.write.mode("errorifexists")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fused_results(
+    transactions: DataFrame, as_of: dt.datetime | None = None, work: str | None = None
+) -> dict[str, DataFrame]:
     """The eight results of :func:`report_results`, with shared passes.
 
-    The two shared aggregates are checkpointed (computed once and written
-    to the shared checkpoint folder) before the results are derived from
-    them.  Left to the optimizer, each topic's filter would be pushed below
-    the aggregates and every topic would recompute its own; the written
-    copies also survive the loss of an executor.
+    The two shared aggregates are computed once and written before the
+    results are derived from them: as Parquet under ``work`` (the
+    ``(side, day, address)`` totals partitioned by side, so each result
+    reads only its side, compressed) or, without ``work``, as checkpoints
+    in the shared checkpoint folder.  Left to the optimizer, each topic's
+    filter would be pushed below the aggregates and every topic would
+    recompute its own; the written copies also survive the loss of an
+    executor.
 
     * The three hourly series come from one aggregation of per-transaction
       totals, so no leg is exploded for them; a side's series keeps the
@@ -109,7 +126,7 @@ def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) ->
     stamp = processing_stamp(as_of)
     totals = transaction_totals(transactions)
 
-    hourly = hourly_totals(totals, "1 hour").checkpoint()
+    hourly = _materialize(hourly_totals(totals, "1 hour"), work, "hourly")
     results = {
         ACTIVITY_HOURLY_TOPIC: series_from_totals(hourly, "activity"),
         VOLUME_HOURLY_IN_TOPIC: series_from_totals(hourly, "inputs"),
@@ -125,11 +142,16 @@ def fused_results(transactions: DataFrame, as_of: dt.datetime | None = None) ->
         "timestamp", F.explode(F.concat(tagged("inputs"), tagged("outputs"))).alias("_l")
     )
     micros = F.unix_micros(F.col("timestamp"))
-    day_totals = both.groupBy(
-        F.col("_l.side").alias("side"),
-        (micros - F.pmod(micros, F.lit(DAY_MICROS))).alias("day"),
-        F.col("_l.leg.address").alias("address"),
-    ).agg(exact_sum(F.col("_l.leg.value_sat")).alias("sat")).checkpoint()
+    day_totals = _materialize(
+        both.groupBy(
+            F.col("_l.side").alias("side"),
+            (micros - F.pmod(micros, F.lit(DAY_MICROS))).alias("day"),
+            F.col("_l.leg.address").alias("address"),
+        ).agg(exact_sum(F.col("_l.leg.value_sat")).alias("sat")),
+        work,
+        "day_totals",
+        partition="side",
+    )
 
     per_day = Window.partitionBy("side", "day").orderBy(F.desc_nulls_last("total"))
     daily = (
@@ -189,17 +211,17 @@ def run_report(
 ) -> None:
     """Scan ``date, hour, line`` archive rows once and publish the eight topics.
 
-    The narrow transaction table is written to ``staging`` (a folder that
-    must not exist yet, kept afterwards) or, by default, to a new folder
-    under the shared checkpoint folder that is removed once the topics are
-    published.
+    The narrow transaction table and the shared aggregates are written to
+    ``staging`` (a folder that must not exist yet, kept afterwards) or, by
+    default, to a new folder under the shared checkpoint folder that is
+    removed once the topics are published.
     """
     own = staging is None
-    folder = fresh_folder(spark, "report-staging") if own else staging
-    archive_transactions(lines).write.mode("errorifexists").parquet(folder)
+    folder = (fresh_folder(spark, "report-staging") if own else staging).rstrip("/")
+    archive_transactions(lines).write.mode("errorifexists").parquet(f"{folder}/transactions")
     try:
-        staged = spark.read.parquet(folder)
-        write_topics(report_messages(fused_results(staged, as_of)), topics)
+        staged = spark.read.parquet(f"{folder}/transactions")
+        write_topics(report_messages(fused_results(staged, as_of, work=folder)), topics)
     finally:
         if own:
             remove_own_folder(spark, folder)

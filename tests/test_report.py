@@ -109,3 +109,15 @@ def test_default_staging_is_removed_after_publishing(spark):
     work = tempfile.mkdtemp(prefix="report-default-")
     run_report(spark, archive_listing_lines(_listing(spark)), FolderTopics(f"{work}/topics"), as_of=AS_OF)
     assert set(glob.glob(f"{root}/report-staging-*")) == before
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_fused_results_written_as_parquet_equal_separate_results(spark, data_root, scale):
+    tx = archived_transactions(spark, table_folder(data_root, scale))
+    work = tempfile.mkdtemp(prefix="fused-work-")
+    fused = fused_results(tx, AS_OF, work=f"{work}/w")
+    separate = report_results(tx, AS_OF, sort=False)
+    for topic in REPORT_TOPICS:
+        assert_same_rows(fused[topic].toArrow(), separate[topic].toArrow())
+    plan = fused["topAddresInAll"]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(side" in plan and "(side" in plan
