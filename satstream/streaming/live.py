@@ -11,10 +11,12 @@ always equals the batch series over the same records.  State holds one row
 per window (a few thousand per year of hourly windows), so it stays small
 without eviction.
 
-Each micro-batch's changed windows are written to ``<table>/batch=<id>``,
-replacing that folder if the batch is replayed after a failure; the current
-series is the newest row of each window (:func:`live_snapshot`).  A Kafka
-topic keyed by window start, compacted, gives consumers the same view.
+Each micro-batch's changed windows are appended to ``<table>/batch=<id>``.
+A batch replayed after a failure carries the same rows again, so the current
+series, the newest row of each window (:func:`live_snapshot`), is unchanged
+and nothing written earlier is ever removed.  A Kafka topic keyed by window
+start, compacted, gives consumers the same view; a long-running table is
+compacted by writing its snapshot to a new table.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def start_live_series(
     root = table.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{root}/batch={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -65,7 +67,10 @@ def start_live_series(
 
 
 def live_snapshot(spark: SparkSession, table: str, series: str) -> DataFrame:
-    """One current series: each window's newest totals, oldest window first."""
+    """One current series: each window's newest totals, oldest window first.
+
+    Rows of one batch id are identical copies when that batch was replayed.
+    """
     if series not in SERIES:
         raise ValueError(f"series must be one of {SERIES}, not {series!r}")
     updates = spark.read.parquet(table)
