@@ -91,7 +91,7 @@ def legs_out(transactions: DataFrame, as_of: dt.datetime | None = None) -> DataF
     )
 
 
-def _side_totals(leg_list: str) -> list:
+def _side_totals(leg_list: str) -> tuple[Column, Column]:
     """Per-transaction leg count and exact amount sum of one side, no explode.
 
     Both read only the amounts of the list, so a Parquet scan of staged
@@ -105,7 +105,7 @@ def _side_totals(leg_list: str) -> list:
         F.lit(None).cast(EXACT_SUM_TYPE),
         lambda acc, v: F.coalesce(acc, zero) + exact(v),
     )
-    return [count, total]
+    return count, total
 
 
 def transaction_totals(transactions: DataFrame) -> DataFrame:
