@@ -11,10 +11,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import EXACT_SUM_TYPE, event_time, exact, to_btc
-from ..schema import NARROW_LEG_TYPE
 
 SIDES = ("inputs", "outputs")
 
@@ -30,16 +28,20 @@ def normalize_transactions(unconfirmed: DataFrame) -> DataFrame:
     """
     x = F.col("x")
     spent = x["inputs"]["prev_out"]
-    legs_type = T.ArrayType(NARROW_LEG_TYPE)
     return unconfirmed.select(
         event_time(x["time"]).alias("timestamp"),
         x["hash"].alias("hash"),
         x["size"].alias("size"),
-        F.arrays_zip(spent["addr"], spent["value"]).cast(legs_type).alias("inputs"),
-        F.arrays_zip(x["out"]["addr"], x["out"]["value"]).cast(legs_type).alias("outputs"),
+        _narrow(spent).alias("inputs"),
+        _narrow(x["out"]).alias("outputs"),
     )
 
 
+def _narrow(leg_list: Column) -> Column:
+    """``(address, value_sat)`` of each leg, zipped from the two field arrays."""
+    return F.arrays_zip(leg_list["addr"].alias("address"), leg_list["value"].alias("value_sat"))
+
+
 def tx_headers(transactions: DataFrame) -> DataFrame:
     """One header per transaction: ``timestamp, hash, size``; nulls kept."""
     return transactions.select("timestamp", "hash", "size")

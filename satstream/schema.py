@@ -85,6 +85,3 @@ FLAT_INPUT_TYPE = T.ArrayType(
         ("script", _STR),
     )
 )
-
-# A leg reduced to what the reports use: address and exact amount.
-NARROW_LEG_TYPE = _struct(("address", _STR), ("value_sat", _LONG))
