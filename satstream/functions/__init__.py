@@ -3,7 +3,7 @@
 from .amounts import EXACT_SUM_TYPE, btc_total, exact, exact_sum, to_btc
 from .envelope import is_valid_envelope, parse_envelope
 from .messages import row_json, to_messages
-from .timefn import DAY_MICROS, HOUR_MICROS, MAX_EPOCH_SECONDS, duration_micros, event_time, window_bounds
+from .timefn import DAY_MICROS, HOUR_MICROS, MAX_EPOCH_SECONDS, duration_micros, event_time
 
 __all__ = [
     "DAY_MICROS",
@@ -20,5 +20,4 @@ __all__ = [
     "row_json",
     "to_btc",
     "to_messages",
-    "window_bounds",
 ]

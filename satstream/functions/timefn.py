@@ -60,8 +60,3 @@ def duration_micros(duration: str) -> int:
     if pos != len(text) or total <= 0:
         raise ValueError(f"cannot read duration {duration!r}")
     return total
-
-
-def window_bounds(window: Column) -> list[Column]:
-    """``window_start`` and ``window_end`` columns from a window struct."""
-    return [window["start"].alias("window_start"), window["end"].alias("window_end")]

@@ -122,3 +122,12 @@ def test_empty_input_keeps_schema(spark):
 def test_json_is_parsed_once(spark):
     plan = ops.legs_in(_tx(spark, EDGE_MESSAGES))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_message_view_layout(spark):
+    from satstream.schema import FLAT_INPUT_TYPE, LEG_TYPE, MESSAGE_COLUMNS
+
+    view = ops.message_view(ops.decode_records(records(spark, EDGE_MESSAGES)))
+    assert tuple(view.columns) == MESSAGE_COLUMNS
+    assert view.schema["inputs"].dataType == FLAT_INPUT_TYPE
+    assert view.schema["out"].dataType.elementType == LEG_TYPE
