@@ -115,3 +115,20 @@ def test_live_volume_matches_batch(spark):
     want = ops.volume(ops.legs(_batch_tx(spark, EDGE_MESSAGES), "outputs"), "1 hour")
     assert got.collect() == want.collect()
     assert got.where(F.col("total").isNull()).count() == 0
+
+
+def test_the_job_ends_when_any_output_stops(spark):
+    import threading
+
+    from satstream.streaming import await_any, start_fanout
+
+    work = tempfile.mkdtemp(prefix="fanout-any-")
+    source, sink = FolderTopics(f"{work}/in"), FolderTopics(f"{work}/out")
+    _append(spark, source, EDGE_MESSAGES)
+    spark.streams.resetTerminated()
+    queries = start_fanout(spark, source, sink, f"{work}/ck", {"processingTime": "1 second"})
+    stopper = threading.Timer(3.0, queries[1].stop)
+    stopper.start()
+    await_any(spark, queries)
+    stopper.join()
+    assert not any(q.isActive for q in queries)
