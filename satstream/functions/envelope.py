@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from ..schema import CORRUPT_FIELD, DECODE_SCHEMA
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# Strict JSON: single-quoted strings, which Spark's reader accepts by default, are invalid.
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+}
 
 
 def parse_envelope(text: Column) -> Column:

@@ -30,6 +30,7 @@ UNCONFIRMED_OP = "utx"
 # the schema; a message is valid only when it stays null.
 CORRUPT_FIELD = "_corrupt_record"
 
+
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 

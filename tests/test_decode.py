@@ -61,6 +61,7 @@ def test_invalid_messages_are_dropped(spark):
         '{"op":"utx","x":"text"}',
         '{"op":"utx","x":{"inputs":{"prev_out":{}}}}',
         '{"op":"utx","x":{"time":1,"hash":"cut',
+        "{'op':'utx','x':{'time':1}}",
         '""',
         "null",
         "[]",
