@@ -3,7 +3,15 @@
 from .amounts import EXACT_SUM_TYPE, btc_total, exact, exact_sum, to_btc
 from .envelope import is_valid_envelope, parse_envelope
 from .messages import row_json, to_messages
-from .timefn import DAY_MICROS, HOUR_MICROS, MAX_EPOCH_SECONDS, duration_micros, event_time
+from .timefn import (
+    DAY_MICROS,
+    HOUR_MICROS,
+    MAX_EPOCH_SECONDS,
+    bucket_bounds,
+    bucket_start,
+    duration_micros,
+    event_time,
+)
 
 __all__ = [
     "DAY_MICROS",
@@ -11,6 +19,8 @@ __all__ = [
     "MAX_EPOCH_SECONDS",
     "EXACT_SUM_TYPE",
     "btc_total",
+    "bucket_bounds",
+    "bucket_start",
     "exact",
     "exact_sum",
     "duration_micros",

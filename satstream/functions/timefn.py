@@ -41,6 +41,21 @@ def event_time(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
+def bucket_start(ts: Column, width_micros: int) -> Column:
+    """Start of the epoch-aligned bucket of ``width_micros`` holding ``ts``,
+    as microseconds (a compact grouping key; null for a null time)."""
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(width_micros))
+
+
+def bucket_bounds(start_micros: Column, width_micros: int) -> list[Column]:
+    """``window_start`` and ``window_end`` timestamps of a bucket start."""
+    return [
+        F.timestamp_micros(start_micros).alias("window_start"),
+        F.timestamp_micros(start_micros + F.lit(width_micros)).alias("window_end"),
+    ]
+
+
 def duration_micros(duration: str) -> int:
     """Length of a fixed duration such as ``'1 hour'`` or ``'1 hour 30 minutes'``.
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import btc_total
+from ..functions import btc_total, bucket_bounds, bucket_start, duration_micros
 from .transactions import processing_stamp
 
 
@@ -36,20 +36,14 @@ def top_per_window(
     first, null totals last, so ties can give more than ``n`` rows.  Sorted
     newest window first, then by rank.
     """
+    width = duration_micros(duration)
     timed = legs.where(F.col("timestamp").isNotNull())
-    totals = timed.groupBy(*by, F.window("timestamp", duration).alias("_w"), key).agg(
+    totals = timed.groupBy(*by, bucket_start(F.col("timestamp"), width).alias("_w"), key).agg(
         btc_total(F.col("value_sat")).alias("total")
     )
     order = Window.partitionBy(*by, "_w").orderBy(F.desc_nulls_last("total"))
     ranked = totals.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= F.lit(n))
-    out = ranked.select(
-        *by,
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
-        key,
-        "total",
-        "rank",
-    )
+    out = ranked.select(*by, *bucket_bounds(F.col("_w"), width), key, "total", "rank")
     if sort:
         out = out.orderBy(*by, F.desc("window_start"), "rank", F.asc_nulls_last(key))
     return out

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import duration_micros, exact_sum, to_btc
+from ..functions import bucket_bounds, bucket_start, duration_micros, exact_sum, to_btc
 
 _PANE, _START = "_pane_start", "_window_start"
 
@@ -50,26 +50,17 @@ def windowed(
     merge_aggs = [merge[name].alias(name) for name in names]
 
     if step == width:
-        win = F.window(time_col, duration).alias("_w")
-        out = timed.groupBy(*by, win).agg(*partial_aggs)
-        return out.select(
-            *by, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *names
-        )
+        out = timed.groupBy(*by, bucket_start(F.col(time_col), width).alias(_START)).agg(*partial_aggs)
+        return out.select(*by, *bucket_bounds(F.col(_START), width), *names)
 
     pane = math.gcd(width, step)
-    micros = F.unix_micros(F.col(time_col))
-    panes = timed.groupBy(*by, (micros - F.pmod(micros, F.lit(pane))).alias(_PANE)).agg(*partial_aggs)
+    panes = timed.groupBy(*by, bucket_start(F.col(time_col), pane).alias(_PANE)).agg(*partial_aggs)
     first = F.col(_PANE) + F.lit(pane - width)
     first = first + F.pmod(-first, F.lit(step))
     last = F.col(_PANE) - F.pmod(F.col(_PANE), F.lit(step))
     starts = F.explode(F.sequence(first, last, F.lit(step))).alias(_START)
     out = panes.select(*by, starts, *names).groupBy(*by, _START).agg(*merge_aggs)
-    return out.select(
-        *by,
-        F.timestamp_micros(F.col(_START)).alias("window_start"),
-        F.timestamp_micros(F.col(_START) + F.lit(width)).alias("window_end"),
-        *names,
-    )
+    return out.select(*by, *bucket_bounds(F.col(_START), width), *names)
 
 
 def activity(
@@ -126,8 +117,9 @@ def hourly_totals(totals: DataFrame, duration: str = "1 hour") -> DataFrame:
     aggregation serves the activity series and both volume series; no leg
     is exploded.  Works on streaming frames.
     """
+    width = duration_micros(duration)
     out = totals.where(F.col("timestamp").isNotNull()).groupBy(
-        F.window("timestamp", duration).alias("_w")
+        bucket_start(F.col("timestamp"), width).alias(_START)
     ).agg(
         F.sum("size").alias("size_total"),
         F.count("hash").alias("hashed"),
@@ -137,8 +129,7 @@ def hourly_totals(totals: DataFrame, duration: str = "1 hour") -> DataFrame:
         F.sum("out_sat").alias("out_sat"),
     )
     return out.select(
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
+        *bucket_bounds(F.col(_START), width),
         "size_total", "hashed", "in_n", "in_sat", "out_n", "out_sat",
     )
 

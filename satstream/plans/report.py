@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import DAY_MICROS, exact_sum, to_btc, to_messages
+from ..functions import DAY_MICROS, bucket_bounds, bucket_start, exact_sum, to_btc, to_messages
 from ..operators import (
     activity,
     filter_unconfirmed,
@@ -141,11 +141,10 @@ def fused_results(
     both = transactions.select(
         "timestamp", F.explode(F.concat(tagged("inputs"), tagged("outputs"))).alias("_l")
     )
-    micros = F.unix_micros(F.col("timestamp"))
     day_totals = _materialize(
         both.groupBy(
             F.col("_l.side").alias("side"),
-            (micros - F.pmod(micros, F.lit(DAY_MICROS))).alias("day"),
+            bucket_start(F.col("timestamp"), DAY_MICROS).alias("day"),
             F.col("_l.leg.address").alias("address"),
         ).agg(exact_sum(F.col("_l.leg.value_sat")).alias("sat")),
         work,
@@ -159,14 +158,7 @@ def fused_results(
         .withColumn("total", to_btc(F.col("sat")))
         .withColumn("rank", F.dense_rank().over(per_day))
         .where(F.col("rank") <= F.lit(10))
-        .select(
-            "side",
-            F.timestamp_micros(F.col("day")).alias("window_start"),
-            F.timestamp_micros(F.col("day") + F.lit(DAY_MICROS)).alias("window_end"),
-            "address",
-            "total",
-            "rank",
-        )
+        .select("side", *bucket_bounds(F.col("day"), DAY_MICROS), "address", "total", "rank")
     )
     for side, topic in (("inputs", TOP_DAILY_IN_TOPIC), ("outputs", TOP_DAILY_OUT_TOPIC)):
         results[topic] = daily.where(F.col("side") == side).drop("side")
