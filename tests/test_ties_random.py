@@ -84,3 +84,17 @@ def test_ties_really_occur(tied_archive):
         + ") GROUP BY 1, 2 HAVING count(*) > 1)"
     ).fetchall()[0][0]
     assert ties > 0
+
+
+def test_fused_report_matches_separate_results_under_ties(spark, tied_archive):
+    import datetime as dt
+
+    from satstream.plans import REPORT_TOPICS, fused_results, report_results
+
+    folder, _ = tied_archive
+    tx = datasets.archived_transactions(spark, folder)
+    as_of = dt.datetime(2025, 3, 1)
+    fused = fused_results(tx, as_of)
+    separate = report_results(tx, as_of, sort=False)
+    for topic in REPORT_TOPICS:
+        assert_same_rows(fused[topic].toArrow(), separate[topic].toArrow())
