@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -116,7 +116,7 @@ def published(spark: SparkSession, topics: Topics, names: Iterable[str]) -> Data
     return out
 
 
-def _folder_rows(messages: DataFrame, topic_col) -> DataFrame:
+def _folder_rows(messages: DataFrame, topic_col: Column) -> DataFrame:
     key = messages["key"].cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
     return messages.select(
         key.alias("key"), F.col("value").cast("binary").alias("value"), topic_col.alias("topic")

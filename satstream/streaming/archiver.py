@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import DAY_MICROS, HOUR_MICROS
 from ..schema import RAW_TOPIC
 from ..sources import Topics, read_topic_stream, topic_folder
 
+SECONDS_PER_DAY = 86_400
+SECONDS_PER_HOUR = 3_600
+
 ROTATE_EVERY = "10 minutes"
 MAX_LINES_PER_FILE = 100_000
 
@@ -34,15 +36,15 @@ def archive_rows(records: DataFrame) -> DataFrame:
     """``line, date, hour`` for every record with a value.
 
     ``date`` (``yyyy-MM-dd``) and ``hour`` (``HH``) are computed from the
-    record time's microseconds, so they are UTC whatever the session zone.
+    record time's epoch seconds, so they are UTC whatever the session zone.
     """
-    micros = F.unix_micros(F.col("timestamp"))
-    day = (micros - F.pmod(micros, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)
-    hour = F.pmod(micros, F.lit(DAY_MICROS)) / F.lit(HOUR_MICROS)
+    seconds = F.unix_seconds(F.col("timestamp"))
+    day = F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int")
+    hour = F.floor(F.pmod(seconds, F.lit(SECONDS_PER_DAY)) / F.lit(SECONDS_PER_HOUR))
     return records.where(F.col("value").isNotNull()).select(
         F.regexp_replace(F.col("value").cast("string"), "[\\r\\n]", " ").alias("line"),
-        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd").alias("date"),
-        F.lpad(F.floor(hour).cast("string"), 2, "0").alias("hour"),
+        F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd").alias("date"),
+        F.lpad(hour.cast("string"), 2, "0").alias("hour"),
     )
 
 
