@@ -248,10 +248,7 @@ def stream_legs_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archive_feed(spark: SparkSession, data_dir: str, work: str) -> str:
     root = f"{work}/archive"
-    query = start_archiver(spark, feed_topics(data_dir), root, f"{work}/checkpoints/archive", CATCH_UP)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    await_all([start_archiver(spark, feed_topics(data_dir), root, f"{work}/checkpoints/archive", CATCH_UP)])
     return root
 
 
@@ -274,12 +271,9 @@ def topic_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live(spark: SparkSession, data_dir: str, series: str) -> DataFrame:
     work = fresh_folder(spark, f"live_{series}")
-    query = start_live_series(
-        spark, feed_topics(data_dir), f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP
+    await_all(
+        [start_live_series(spark, feed_topics(data_dir), f"{work}/series", f"{work}/checkpoint", trigger=CATCH_UP)]
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return live_snapshot(spark, f"{work}/series", series)
 
 

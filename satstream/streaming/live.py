@@ -23,8 +23,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import hourly_totals, series_from_totals, transaction_totals
@@ -34,6 +36,22 @@ from .fanout import transactions_of
 
 SERIES = ("activity", "inputs", "outputs")
 
+# Columns of one update row: a window and its totals.
+_EXACT = T.DecimalType(38, 0)
+LIVE_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("size_total", T.LongType()),
+        T.StructField("hashed", T.LongType()),
+        T.StructField("in_n", T.LongType()),
+        T.StructField("in_sat", _EXACT),
+        T.StructField("out_n", T.LongType()),
+        T.StructField("out_sat", _EXACT),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
 def live_totals(records: DataFrame, duration: str = "1 hour") -> DataFrame:
     """Per-window totals of a (streaming) frame of topic records."""
@@ -70,10 +88,16 @@ def live_snapshot(spark: SparkSession, table: str, series: str) -> DataFrame:
     """One current series: each window's newest totals, oldest window first.
 
     Rows of one batch id are identical copies when that batch was replayed.
+    A table without updates yet gives an empty series.
     """
     if series not in SERIES:
         raise ValueError(f"series must be one of {SERIES}, not {series!r}")
-    updates = spark.read.parquet(table)
+    try:
+        updates = spark.read.parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        updates = spark.createDataFrame([], LIVE_TOTALS_SCHEMA)
     values = [c for c in updates.columns if c not in ("window_start", "batch")]
     latest = updates.groupBy("window_start").agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("_row")

@@ -42,3 +42,14 @@ def test_empty_operators_keep_schemas(spark):
     assert ops.activity(tx).columns == ["window_start", "window_end", "total", "count"]
     assert ops.top_per_window(ops.legs(tx, "inputs")).count() == 0
     assert ops.top_transactions(ops.legs(tx, "outputs")).columns == ["hash", "total", "processed_at"]
+
+
+def test_empty_live_series(spark):
+    from satstream.streaming import live_snapshot, start_live_series
+
+    work = tempfile.mkdtemp(prefix="empty-live-")
+    topics = _empty_topic(spark, f"{work}/in")
+    start_live_series(spark, topics, f"{work}/series", f"{work}/ck", trigger={"availableNow": True}).awaitTermination()
+    for series, columns in (("activity", 4), ("inputs", 3), ("outputs", 3)):
+        got = live_snapshot(spark, f"{work}/series", series)
+        assert got.count() == 0 and len(got.columns) == columns
