@@ -67,3 +67,14 @@ def test_spread_adds_no_shuffle_to_an_input_with_enough_splits(spark):
     spread_one = spread(one)
     assert "RoundRobinPartitioning" in spread_one._jdf.queryExecution().executedPlan().toString()
     assert spread_one.rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize("name", ["top_addresses_daily_out", "top_addresses_in", "top_transactions", "volume_hourly_in", "activity_sliding"])
+def test_aggregations_combine_map_side_before_the_shuffle(spark, sf_small, name):
+    plan = getattr(datasets, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        below = lines[i + 1] if i + 1 < len(lines) else ""
+        assert "partial_" in below or "WindowGroupLimit" in below, below
