@@ -119,3 +119,36 @@ def test_windows_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert {r.s % 86400 for r in rows} == {0}
+
+
+def test_hot_address_with_a_third_of_all_legs_matches_brute_force(spark):
+    import random
+    from collections import defaultdict
+
+    # Made-up legs: one exchange address takes a third of them.
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        address = "hot" if i % 3 == 0 else f"a{rng.randrange(200)}"
+        ts = dt.datetime(2021, 1, 1) + dt.timedelta(seconds=rng.randrange(0, 5 * 86400))
+        rows.append((ts, f"h{i}", address, rng.choice([10**8, 5 * 10**7, 3 * 10**9])))
+    legs = spark.createDataFrame(rows, "timestamp timestamp, hash string, address string, value_sat bigint").repartition(8)
+
+    per_day = defaultdict(lambda: defaultdict(int))
+    overall = defaultdict(int)
+    for ts, _, address, value in rows:
+        per_day[ts.date()][address] += value
+        overall[address] += value
+    want_all = sorted(overall.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got_all = [(r.address, r.total) for r in ops.top_addresses(legs, as_of=AS_OF).collect()]
+    assert got_all == [(a, v / 1e8) for a, v in want_all]
+
+    want_daily = set()
+    for day, totals in per_day.items():
+        ranks = {v: i + 1 for i, v in enumerate(sorted(set(totals.values()), reverse=True))}
+        want_daily |= {(day, a, v / 1e8, ranks[v]) for a, v in totals.items() if ranks[v] <= 10}
+    got_daily = {
+        (r.window_start.date(), r.address, r.total, r.rank) for r in ops.top_per_window(legs, "1 day").collect()
+    }
+    assert got_daily == want_daily
+    assert all(r.address == "hot" for r in ops.top_per_window(legs, "1 day").where("rank = 1").collect())
