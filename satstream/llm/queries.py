@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, mixing, pseudonyms, subwords
+from . import language, mixing, ngram_join, pseudonyms, subwords
 
 #: Enough for a table that is to be read by others only in pseudonymised form; set your own in production.
 PSEUDONYM_KEY = "documents"
@@ -39,3 +39,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with personal data replaced by pseudonyms of the same format."""
     return pseudonyms.pseudonymize(table(spark, folder, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))
