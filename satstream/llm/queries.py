@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, mixing, ngram_join, pseudonyms, subwords
+from . import language, mixing, neighbours, ngram_join, page_text, pseudonyms, subwords
 
 #: Enough for a table that is to be read by others only in pseudonymised form; set your own in production.
 PSEUDONYM_KEY = "documents"
@@ -44,3 +44,15 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return ngram_join.similar_documents(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = page_text.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"), without=("html",))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors["vec_id"] % 100 == 0)
