@@ -25,9 +25,9 @@ from .components import sorted_groups
 #: Vectors of the sample at most, and of a part that is not split further.
 SAMPLE, PART = 40_000, 20
 #: Lists a vector is in at most, and how much farther than the nearest centre they may be.
-COPIES, BORDER = 4, 1.15
+COPIES, BORDER = 6, 1.2
 #: Lists a query reads at most, and how much farther than the nearest centre they may be.
-READS, REACH = 48, 1.7
+READS, REACH = 200, 1.2
 #: A posting list is dealt to tasks in blocks of about so many vectors.
 BLOCK = 4096
 
@@ -38,24 +38,27 @@ class Centres:
 
     points: np.ndarray
     near: np.ndarray
+    #: Median distance of a vector to its centre: nearer counts as this far when distances are compared.
+    radius: float
 
     @classmethod
     def learn(cls, sample: np.ndarray, seed: int = 3) -> Centres:
-        random, parts, points = np.random.default_rng(seed), [sample.astype(np.float32)], []
+        random, parts, points, radii = np.random.default_rng(seed), [sample.astype(np.float32)], [], []
         while parts:
             part = parts.pop()
             halves = _halves(part, random) if len(part) > PART else None
             if halves is None:
                 points.append(part.mean(axis=0))
+                radii.extend(np.sqrt(((part - points[-1]) ** 2).sum(axis=1)))
             else:
                 parts.extend(halves)
         points = np.array(points, np.float32)
-        return cls(points, _graph(points, random))
+        return cls(points, _graph(points, random), float(np.median(radii)))
 
     def search(self, vectors: np.ndarray, n: int, beam: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """About the `n` nearest centres of each vector, nearest first, and their distances."""
         rows, size = np.arange(len(vectors))[:, None], len(self.points)
-        beam = min(max(beam, n), size)
+        beam = min(max(beam, n * 5 // 4), size)
         start = np.unique(np.linspace(0, size - 1, beam).astype(np.int64))
         found = np.broadcast_to(start, (len(vectors), len(start))).copy()
         far = _distances(vectors, self.points[start])
@@ -161,13 +164,12 @@ def _search(points: DataFrame, centres: Centres, k: int) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
                 vectors = _matrix(rows.column("vector")).astype(np.float32)
-                lists, far = centres.search(vectors, READS)
-                asks = np.array(rows.column("asks").to_pylist(), bool)
-                kept = (far <= BORDER * far[:, :1] + 1e-6) & (np.arange(lists.shape[1]) < COPIES)
-                read = (far <= REACH * far[:, :1] + 1e-6) & asks[:, None]
-                for chosen, role in ((kept, False), (read, True)):
-                    row, column = np.nonzero(chosen)
-                    yield pa.RecordBatch.from_arrays([pa.array(lists[row, column]), pa.array(np.full(len(row), role)), rows.column("point").take(pa.array(row)), rows.column("vector").take(pa.array(row))], names=["list", "asks", "point", "vector"])
+                asking = np.flatnonzero(rows.column("asks").to_pylist())
+                for of, role, most, reach in ((np.arange(len(vectors)), False, COPIES, BORDER), (asking, True, READS, REACH)):
+                    lists, far = centres.search(vectors[of], most)
+                    row, column = np.nonzero(far <= reach * np.maximum(far[:, :1], centres.radius))
+                    lists, row = lists[row, column], of[row]
+                    yield pa.RecordBatch.from_arrays([pa.array(lists), pa.array(np.full(len(row), role)), rows.column("point").take(pa.array(row)), rows.column("vector").take(pa.array(row))], names=["list", "asks", "point", "vector"])
 
     dealt = points.select("point", "vector", "asks").mapInArrow(deal, "list long, asks boolean, point long, vector array<double>")
     lengths = dealt.where("NOT asks").groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, mixing, neighbours, ngram_join, page_text, pseudonyms, subwords
+from . import attention_lm, language, mixing, neighbours, ngram_join, page_text, pseudonyms, subwords
 
 #: Enough for a table that is to be read by others only in pseudonymised form; set your own in production.
 PSEUDONYM_KEY = "documents"
@@ -56,3 +56,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors["vec_id"] % 100 == 0)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a model that learnt from four fifths of them."""
+    docs = table(spark, folder, "documents")
+    return attention_lm.score_texts(docs, language.fold(docs["doc_id"]) == 1, subwords.PieceModel.load())
