@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import attention_lm, language, mixing, neighbours, ngram_join, page_text, pseudonyms, subwords
+from . import attention_lm, language, mixing, neighbours, ngram_join, page_text, pseudonyms, repeats, subwords
 
 #: Enough for a table that is to be read by others only in pseudonymised form; set your own in production.
 PSEUDONYM_KEY = "documents"
@@ -62,3 +62,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is to a model that learnt from four fifths of them."""
     docs = table(spark, folder, "documents")
     return attention_lm.score_texts(docs, language.fold(docs["doc_id"]) == 1, subwords.PieceModel.load())
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(table(spark, folder, "documents")).drop("spans", "kept")

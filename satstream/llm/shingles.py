@@ -36,9 +36,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int = 5) -> tuple[np.
     leads = np.zeros(size, bool)
     leads[place] = True
     squeezed[~leads] = _LOWER[data[~space]]
-    powers = _powers(size)
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTES[squeezed] * powers[0][:size], out=sums[1:])
+    sums, inverse = rolling(squeezed)
     ends = np.append(place[1:], size)
 
     in_text = np.searchsorted(offsets, starts, "right") - 1
@@ -46,10 +44,21 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int = 5) -> tuple[np.
     runs = np.where(counts >= words, counts - words + 1, counts > 0)
     first = np.repeat(np.cumsum(counts) - counts - (np.cumsum(runs) - runs), runs) + np.arange(runs.sum())
     last = first + np.repeat(np.minimum(counts, words), runs) - 1
-    hashes = (sums[ends[last]] - sums[place[first]]) * powers[1][place[first]]
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ hashes >> np.uint64(32), runs
+    return mixed((sums[ends[last]] - sums[place[first]]) * inverse[place[first]]), runs
+
+
+def rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums, inverse): the bytes from a to b have the hash (sums[b] - sums[a]) * inverse[a]."""
+    powers, inverse = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * powers[: len(data)], out=sums[1:])
+    return sums, inverse
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spreads hashes evenly over 64 bits, one to one."""
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def _powers(size: int, known: list[np.ndarray] = []) -> tuple[np.ndarray, np.ndarray]:
