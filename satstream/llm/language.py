@@ -37,8 +37,12 @@ def learn_languages(docs: DataFrame, text_column: str = "text", language_column:
     """
     text, language = docs[f"`{text_column}`"], docs[f"`{language_column}`"]
     labelled = docs.select(text.alias("text"), language.alias("language"), F.xxhash64(text).alias("order")).where("length(text) > 0 AND language IS NOT NULL")
+    # Hashes are spread evenly: so many of a language's lie below this bound that about twice the wanted number is ranked.
+    counts = F.broadcast(labelled.groupBy("language").count())
+    low = F.col("order") / 2.0**63 < F.least(F.lit(1.0), 4.0 * docs_per_language / F.col("count") - 1)
     first = Window.partitionBy("language").orderBy("order")
-    picked = labelled.select("language", "order").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language).drop("n")
+    picked = labelled.join(counts, "language").where(low).select("language", "order").distinct()
+    picked = picked.withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language).drop("n")
     texts = labelled.join(F.broadcast(picked), ["language", "order"]).dropDuplicates(["language", "order"])
     found: dict[str, bytes] = {}
     for row in texts.orderBy("language", "order").select("language", F.substring("text", 1, dictionary_bytes).alias("text")).toLocalIterator():

@@ -27,7 +27,7 @@ SAMPLE, PART = 40_000, 20
 #: Lists a vector is in at most, and how much farther than the nearest centre they may be.
 COPIES, BORDER = 6, 1.2
 #: Lists a query reads at most, and how much farther than the nearest centre they may be.
-READS, REACH = 200, 1.2
+READS, REACH = 200, 1.6
 #: A posting list is dealt to tasks in blocks of about so many vectors.
 BLOCK = 4096
 
