@@ -10,6 +10,7 @@ from .timefn import (
     bucket_bounds,
     bucket_start,
     duration_micros,
+    has_window,
     event_time,
 )
 
@@ -24,6 +25,7 @@ __all__ = [
     "exact",
     "exact_sum",
     "duration_micros",
+    "has_window",
     "event_time",
     "is_valid_envelope",
     "parse_envelope",

@@ -5,8 +5,11 @@ declared kinds.  ``from_json`` in PERMISSIVE mode with a corrupt-record
 field gives exactly that test: a wrong kind anywhere (a quoted or
 fractional number, an integer that does not fit, an object where a list is
 expected, truncated text, a top-level value that is not an object) fills the
-corrupt-record field, and empty text yields a null struct.  Unknown fields
-are ignored and JSON null reads as null.
+corrupt-record field.  Unknown fields are ignored and JSON null reads as null.
+
+The reader stops at the end of the first value and would overlook what
+follows it.  So the text is read as the only element of a list: text after the
+object, a second message or none at all gives no list of one object.
 """
 
 from __future__ import annotations
@@ -16,19 +19,21 @@ from pyspark.sql import functions as F
 
 from ..schema import CORRUPT_FIELD, DECODE_SCHEMA
 
-# Strict JSON: single-quoted strings, which Spark's reader accepts by default, are invalid.
+# Strict JSON: single-quoted strings and NaN, which Spark's reader accepts by default, are invalid.
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
 def parse_envelope(text: Column) -> Column:
-    """Struct ``<op, x, _corrupt_record>`` parsed from JSON text."""
-    return F.from_json(text, DECODE_SCHEMA, _PARSE_OPTIONS)
+    """Struct ``<messages, _corrupt_record>`` parsed from JSON text."""
+    return F.from_json(F.concat(F.lit('{"messages":['), text, F.lit("]}")), DECODE_SCHEMA, _PARSE_OPTIONS)
 
 
 def is_valid_envelope(parsed: Column) -> Column:
     """True for a parsed struct that came from a valid message."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    messages = parsed["messages"]
+    return parsed[CORRUPT_FIELD].isNull() & (F.size(messages) == 1) & messages[0].isNotNull()

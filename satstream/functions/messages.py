@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ def row_json(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS)
 
 
-def to_messages(df: DataFrame) -> DataFrame:
+def to_messages(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A ``value`` column holding each row as a JSON message, without key.
 
+    Columns named in ``keep`` stay beside the message instead of being part of it.
+
     Flat ``window_start``/``window_end`` pairs are published as a nested
     ``window: {start, end}`` object, the shape consumers of the series expect.
     """
@@ -26,4 +30,4 @@ def to_messages(df: DataFrame) -> DataFrame:
             F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window"),
             *others,
         )
-    return df.select(row_json(df).alias("value"))
+    return df.select(row_json(df.drop(*keep)).alias("value"), *keep)

@@ -2,10 +2,10 @@
 
 Event times arrive as epoch seconds.  Some producers send milliseconds,
 which read as seconds land tens of thousands of years ahead; those are kept
-as (far-future) timestamps.  Only values at the edge of what a timestamp
-holds become null: a microsecond count must fit a 64-bit integer with room
-for window arithmetic (a few weeks) to spare, so one absurd message can
-never fail a job running in ANSI mode.
+as (far-future) timestamps.  Only values that a timestamp cannot hold become
+null.  A time so near the end of that range that its window would reach
+beyond it has no window, so one absurd message can never fail a job running
+in ANSI mode.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude of epoch seconds accepted as an event time: microseconds
-# must fit a signed 64-bit integer, less four weeks kept free for window ends.
-MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000 - 28 * 86_400
+# Largest magnitude of epoch seconds that a timestamp holds: its microseconds are a signed 64-bit integer.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 86_400_000_000
@@ -41,11 +40,17 @@ def event_time(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
+def has_window(ts: Column, width_micros: int) -> Column:
+    """Whether windows of ``width_micros`` around ``ts`` fit a timestamp; false for a null time."""
+    limit = 2**63 - 1 - 2 * width_micros
+    return F.coalesce(F.unix_micros(ts).between(-limit, limit), F.lit(False))
+
+
 def bucket_start(ts: Column, width_micros: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_micros`` holding ``ts``,
-    as microseconds (a compact grouping key; null for a null time)."""
+    as microseconds (a compact grouping key; null for a time without a window)."""
     micros = F.unix_micros(ts)
-    return micros - F.pmod(micros, F.lit(width_micros))
+    return F.when(has_window(ts, width_micros), micros - F.pmod(micros, F.lit(width_micros)))
 
 
 def bucket_bounds(start_micros: Column, width_micros: int) -> list[Column]:

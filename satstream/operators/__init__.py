@@ -2,7 +2,6 @@
 unless its docstring says otherwise."""
 
 from .decode import decode_records, decode_text, filter_unconfirmed, message_view
-from .partitioning import spread
 from .rankings import top_addresses, top_overall, top_per_window, top_transactions
 from .series import activity, hourly_totals, series_from_totals, volume, windowed
 from .transactions import (
@@ -28,7 +27,6 @@ __all__ = [
     "normalize_transactions",
     "processing_stamp",
     "series_from_totals",
-    "spread",
     "top_addresses",
     "top_overall",
     "top_per_window",

@@ -26,7 +26,7 @@ def decode_text(df: DataFrame, text: Column | str, keep: Sequence[str] = ()) ->
         *keep, F.inline(F.array(F.struct(parse_envelope(text_col).alias(_PARSED))))
     )
     return parsed.where(is_valid_envelope(F.col(_PARSED))).select(
-        *keep, F.col(f"{_PARSED}.op").alias("op"), F.col(f"{_PARSED}.x").alias("x")
+        *keep, F.col(_PARSED)["messages"][0]["op"].alias("op"), F.col(_PARSED)["messages"][0]["x"].alias("x")
     )
 
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import btc_total, bucket_bounds, bucket_start, duration_micros
+from ..functions import btc_total, bucket_bounds, bucket_start, duration_micros, has_window
 from .transactions import processing_stamp
 
 
@@ -37,7 +37,7 @@ def top_per_window(
     newest window first, then by rank.
     """
     width = duration_micros(duration)
-    timed = legs.where(F.col("timestamp").isNotNull())
+    timed = legs.where(has_window(F.col("timestamp"), width))
     totals = timed.groupBy(*by, bucket_start(F.col("timestamp"), width).alias("_w"), key).agg(
         btc_total(F.col("value_sat")).alias("total")
     )

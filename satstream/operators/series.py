@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import bucket_bounds, bucket_start, duration_micros, exact_sum, to_btc
+from ..functions import bucket_bounds, bucket_start, duration_micros, exact_sum, has_window, to_btc
 
 _PANE, _START = "_pane_start", "_window_start"
 
@@ -44,7 +44,7 @@ def windowed(
     step = width if slide is None else duration_micros(slide)
     if step > width:
         raise ValueError(f"slide {slide!r} is longer than the window {duration!r}")
-    timed = df.where(F.col(time_col).isNotNull())
+    timed = df.where(has_window(F.col(time_col), width))
     names = list(partial)
     partial_aggs = [agg.alias(name) for name, agg in partial.items()]
     merge_aggs = [merge[name].alias(name) for name in names]
@@ -118,7 +118,7 @@ def hourly_totals(totals: DataFrame, duration: str = "1 hour") -> DataFrame:
     is exploded.  Works on streaming frames.
     """
     width = duration_micros(duration)
-    out = totals.where(F.col("timestamp").isNotNull()).groupBy(
+    out = totals.where(has_window(F.col("timestamp"), width)).groupBy(
         bucket_start(F.col("timestamp"), width).alias(_START)
     ).agg(
         F.sum("size").alias("size_total"),

@@ -66,8 +66,8 @@ OUTPUT_LEG_COLUMNS = T.StructType(
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One exported table, spread over every core if it is a single split."""
-    return ops.spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """One exported table."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def table_topic(data_dir: str, name: str) -> str:
@@ -208,14 +208,21 @@ def top_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_transactions(ops.legs(archived_transactions(spark, data_dir), "outputs"))
 
 
-def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_report(
+    spark: SparkSession, data_dir: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
     """Run the batch report over the archive and return its ``topic, value`` messages."""
     work = fresh_folder(spark, "batch_report")
     out = FolderTopics(root=f"{work}/topics")
-    run_report(spark, archive_lines_of(spark, data_dir), out)
+    run_report(spark, archive_lines_of(spark, data_dir, start, end), out)
     return published(spark, out, REPORT_TOPICS)
 
 
+def batch_report_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`batch_report`, over the archive folders of one day of arrival only."""
+    return batch_report(spark, data_dir, RANGE_START, RANGE_END)
+
+
 # Streams ----------------------------------------------------------------------
 
 

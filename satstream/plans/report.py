@@ -12,8 +12,9 @@ result; each run republishes the full history.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import DAY_MICROS, bucket_bounds, bucket_start, exact_sum, to_btc, to_messages
@@ -182,16 +183,24 @@ def fused_results(
     return {topic: results[topic] for topic in REPORT_TOPICS}
 
 
+def _places(result: DataFrame) -> list[Column]:
+    """Sort keys of a result: series by window, daily lists by newest day and rank, others by total."""
+    key = next((F.col(c) for c in ("address", "hash") if c in result.columns), F.lit(None).cast("string"))
+    if "rank" in result.columns:
+        return [-F.unix_micros("window_start"), F.col("rank").cast("double"), key]
+    if "window_start" in result.columns:
+        return [F.unix_micros("window_start"), F.lit(0.0), key]
+    return [F.lit(0).cast("long"), -F.col("total").cast("double"), key]
+
+
 def report_messages(results: dict[str, DataFrame]) -> DataFrame:
-    """``topic, value`` rows of the results, one JSON message per row."""
-    frames = [
-        to_messages(result).select(F.lit(topic).alias("topic"), "value")
-        for topic, result in results.items()
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """``topic, value`` rows of the results, one JSON message per row, each topic in its result's order."""
+    frames = []
+    for topic, result in results.items():
+        places = {f"_place{i}": place for i, place in enumerate(_places(result))}
+        frames.append(to_messages(result.withColumns(places), keep=tuple(places)).withColumn("topic", F.lit(topic)))
+    order = ["topic", *[F.asc_nulls_last(place) for place in places]]
+    return reduce(DataFrame.unionByName, frames).orderBy(*order).select("topic", "value")
 
 
 def run_report(
@@ -210,8 +219,8 @@ def run_report(
     """
     own = staging is None
     folder = (fresh_folder(spark, "report-staging") if own else staging).rstrip("/")
-    archive_transactions(lines).write.mode("errorifexists").parquet(f"{folder}/transactions")
     try:
+        archive_transactions(lines).write.mode("errorifexists").parquet(f"{folder}/transactions")
         staged = spark.read.parquet(f"{folder}/transactions")
         write_topics(report_messages(fused_results(staged, as_of, work=folder)), topics)
     finally:

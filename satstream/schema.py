@@ -55,8 +55,8 @@ PAYLOAD_TYPE = _struct(
 
 ENVELOPE_SCHEMA = _struct(("op", _STR), ("x", PAYLOAD_TYPE))
 
-# The envelope plus the corrupt-record field used while decoding.
-DECODE_SCHEMA = _struct(("op", _STR), ("x", PAYLOAD_TYPE), (CORRUPT_FIELD, _STR))
+# What decoding reads: a list of envelopes, and the corrupt-record field.
+DECODE_SCHEMA = _struct(("messages", T.ArrayType(ENVELOPE_SCHEMA)), (CORRUPT_FIELD, _STR))
 
 # Row layout of a topic record, as Spark's Kafka source returns it.  The
 # folder transport stores topics as Parquet files of exactly these rows.

@@ -11,18 +11,19 @@ Two readers give the same ``date, hour, line`` rows:
   partition columns, so an hour range prunes whole folders before listing.
 * :func:`archive_listing_lines` reads a table of ``object_key, line`` rows
   (an object-store listing read line by line); a range becomes a pushed-down
-  bound on ``object_key`` plus an exact check of the parsed folder names.
+  filter on ``object_key`` plus an exact check of the parsed folder names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.decode import decode_text
-from ..operators.partitioning import spread
 from ..schema import RAW_TOPIC
 
 _FOLDER_PATTERN = r"/date=(\d{4}-\d{2}-\d{2})/hour=(\d{2})/"
@@ -65,9 +66,9 @@ def archive_folder_lines(
 ) -> DataFrame:
     """``date, hour, line`` of the archive files under a topic folder.
 
-    With ``start``/``end`` only the folders of those arrival hours are
-    listed and read (partition pruning).  Few large or compressed objects
-    are spread over every core before decoding.
+    With ``start``/``end`` only the folders of those arrival hours are read
+    (partition pruning).  A compressed object is one task; repartition the
+    lines if there are few of them and they are large.
     """
     files = spark.read.format("text").load(folder)
     if "date" not in files.columns:
@@ -80,32 +81,27 @@ def archive_folder_lines(
     )
     if start is not None or end is not None:
         lines = lines.where(hour_range_filter(start, end))
-    return spread(lines)
-
-
-def _key_bound(prefix: str, moment: dt.datetime) -> str:
-    h = _hour(moment)
-    return f"{prefix}/date={h:%Y-%m-%d}/hour={h:%H}/"
+    return lines
 
 
 def archive_listing_lines(
     listing: DataFrame,
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
-    prefix: str = f"topics/{RAW_TOPIC}",
 ) -> DataFrame:
     """``date, hour, line`` from ``object_key, line`` rows of the archive.
 
     ``date`` and ``hour`` come from the ``date=``/``hour=`` parts of the
-    key (null for a key outside that layout, which never fails the scan).  A range first bounds ``object_key`` (keys sort by folder, so the
-    bound reaches the Parquet reader and skips row groups), then checks
-    the parsed folder exactly.
+    key (null for a key outside that layout, which never fails the scan);
+    what precedes them doesn't matter.  A closed range first looks for the
+    folder names of its days, a filter that reaches the Parquet reader, then
+    checks the parsed folder exactly.
     """
     rows = listing
-    if start is not None:
-        rows = rows.where(F.col("object_key") >= F.lit(_key_bound(prefix, start)))
-    if end is not None:
-        rows = rows.where(F.col("object_key") < F.lit(_key_bound(prefix, end)))
+    if start is not None and end is not None:
+        first, last = _hour(start).date(), (_hour(end) - dt.timedelta(hours=1)).date()
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        rows = rows.where(reduce(or_, [F.col("object_key").contains(f"/date={day}/") for day in days], F.lit(False)))
     parsed = rows.select(
         F.regexp_extract("object_key", _FOLDER_PATTERN, 1).try_cast("date").alias("date"),
         F.regexp_extract("object_key", _FOLDER_PATTERN, 2).try_cast("int").alias("hour"),

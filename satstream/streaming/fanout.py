@@ -9,7 +9,8 @@ event time are published as they are.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -70,10 +71,26 @@ def start_fanout(
     return queries
 
 
-def await_any(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Block until one query stops, stop the rest, and re-raise any failure."""
+def await_any(queries: Sequence[StreamingQuery]) -> None:
+    """Block until one of the queries stops, stop the rest, and re-raise any failure.
+
+    Other queries of the session don't matter.
+    """
+    _await(queries, any)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Block until every query stops (as ``availableNow`` runs do).
+
+    If one fails, the rest are stopped and its failure is raised.
+    """
+    _await(queries, all)
+
+
+def _await(queries: Sequence[StreamingQuery], enough: Callable[[Iterable[bool]], bool]) -> None:
     try:
-        spark.streams.awaitAnyTermination()
+        while not enough(not q.isActive for q in queries) and not any(q.exception() for q in queries):
+            time.sleep(0.1)
     finally:
         for query in queries:
             if query.isActive:
@@ -81,13 +98,6 @@ def await_any(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
     _raise_failures(queries)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Block until every query stops (as ``availableNow`` runs do)."""
-    for query in queries:
-        query.awaitTermination()
-    _raise_failures(queries)
-
-
 def _raise_failures(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         failure = query.exception()
@@ -107,9 +117,8 @@ def run_fanout(
     With ``trigger={'availableNow': True}`` every output catches up with the
     topic and the call returns; otherwise it runs until one output stops.
     """
-    spark.streams.resetTerminated()
     queries = start_fanout(spark, source, sink, checkpoint_root, trigger)
     if trigger and trigger.get("availableNow"):
         await_all(queries)
     else:
-        await_any(spark, queries)
+        await_any(queries)

@@ -122,7 +122,7 @@ def test_range_bound_reaches_the_parquet_reader(spark):
     listing = spark.read.parquet(f"{work}/lines")
     lines = archive_listing_lines(listing, dt.datetime(2025, 5, 10), dt.datetime(2025, 5, 11))
     plan = lines._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "GreaterThanOrEqual(object_key" in plan and "LessThan(object_key" in plan
+    assert "PushedFilters" in plan and "StringContains(object_key,/date=2025-0" in plan and "LessThan(object_key" in plan
     assert lines.count() == 4
 
 
@@ -155,3 +155,12 @@ def test_keys_outside_the_layout_never_fail_the_scan(spark):
     listing = spark.createDataFrame(rows, "object_key string, line_no int, line string")
     got = sorted(((str(r.date), r.hour) for r in archive_listing_lines(listing).collect()), key=repr)
     assert got == [("2025-05-10", 0), ("None", 99), ("None", None)]
+
+
+def test_a_range_does_not_depend_on_what_precedes_the_folders(spark):
+    keys = [f"{prefix}date=2025-05-10/hour=07/a.json" for prefix in ("topics/transactions-raw/", "other/", "/", "zz/topics/x/")]
+    listing = spark.createDataFrame([(k, 1, "{}") for k in keys], "object_key string, line_no int, line string")
+    day = dt.datetime(2025, 5, 10)
+    assert archive_listing_lines(listing, day, day + dt.timedelta(days=1)).count() == 4
+    assert archive_listing_lines(listing, day, day + dt.timedelta(hours=7)).count() == 0
+    assert archive_listing_lines(listing, day).count() == archive_listing_lines(listing, None, day + dt.timedelta(days=1)).count() == 4

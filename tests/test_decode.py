@@ -132,3 +132,19 @@ def test_message_view_layout(spark):
     assert tuple(view.columns) == MESSAGE_COLUMNS
     assert view.schema["inputs"].dataType == FLAT_INPUT_TYPE
     assert view.schema["out"].dataType.elementType == LEG_TYPE
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    """Made-up damage: text after the object, joined messages, extra brackets, NaN."""
+    good = '{"op":"utx","x":{"hash":"a"}}'
+    damaged = [good + " garbage", good + good, good + "," + good, good + "}", '{"op":"utx","x":{"size":NaN}}', "", " ", "null", "[]", f"[{good}]", None]
+    lines = spark.createDataFrame([(t,) for t in [good, f"\n {good} ", *damaged]], "line string")
+    assert [r.op for r in ops.decode_text(lines, "line").collect()] == ["utx", "utx"]
+
+
+def test_times_up_to_the_end_of_the_range(spark):
+    last = (2**63 - 1) // 10**6
+    lines = spark.createDataFrame([('{"op":"utx","x":{"hash":"a","size":1,"time":%d}}' % t,) for t in (last, -last, last + 1)], "line string")
+    tx = ops.normalize_transactions(ops.decode_text(lines, "line"))
+    assert tx.where("timestamp IS NOT NULL").count() == 2
+    assert ops.activity(tx, "1 hour", "30 minutes").count() == 0

@@ -57,18 +57,6 @@ def test_sliding_windows_aggregate_panes_before_expanding(spark, sf_small):
     assert plan.count("HashAggregate") >= 4
 
 
-def test_spread_adds_no_shuffle_to_an_input_with_enough_splits(spark):
-    from satstream.operators import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert "Exchange" not in spread(many)._jdf.queryExecution().executedPlan().toString()
-    one = spark.range(0, 1000, numPartitions=1)
-    spread_one = spread(one)
-    assert "RoundRobinPartitioning" in spread_one._jdf.queryExecution().executedPlan().toString()
-    assert spread_one.rdd.getNumPartitions() == cores
-
-
 @pytest.mark.parametrize("name", ["top_addresses_daily_out", "top_addresses_in", "top_transactions", "volume_hourly_in", "activity_sliding"])
 def test_aggregations_combine_map_side_before_the_shuffle(spark, sf_small, name):
     plan = getattr(datasets, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()

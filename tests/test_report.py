@@ -42,7 +42,7 @@ def test_topics_carry_their_results(spark):
     for row in published(spark, sink, REPORT_TOPICS).collect():
         got.setdefault(row.topic, []).append(json.loads(row.value))
     assert set(got) == set(REPORT_TOPICS)
-    assert sorted(m["window"]["start"] for m in got["groupTxByHour"]) == [
+    assert [m["window"]["start"] for m in got["groupTxByHour"]] == [  # as published
         "2021-01-01T00:00:00.000Z",
         "2021-01-01T01:00:00.000Z",
         "2021-01-02T00:00:00.000Z",

@@ -129,6 +129,6 @@ def test_the_job_ends_when_any_output_stops(spark):
     queries = start_fanout(spark, source, sink, f"{work}/ck", {"processingTime": "1 second"})
     stopper = threading.Timer(3.0, queries[1].stop)
     stopper.start()
-    await_any(spark, queries)
+    await_any(queries)
     stopper.join()
     assert not any(q.isActive for q in queries)
