@@ -30,6 +30,8 @@ from .shingles import mixed, rolling
 
 #: Bytes that an anchor's hash covers, and that the multikey sort looks at.
 ANCHOR, SHALLOW = 32, 24
+#: Size of the filter for anchors that different pieces share: 2 MB.
+FILTER_BITS = 1 << 24
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -46,12 +48,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     rows.select("doc", "text").mapInArrow(_cut(length), "doc long, start int, strings int, anchor long, piece long").write.parquet(folder)
     pieces = docs.sparkSession.read.parquet(folder)
 
-    distinct = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "strings")).alias("at"))
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1").select("anchor")
-    whole = distinct.where("n > 1").select("anchor", "piece", F.lit(0).alias("first"), F.col("at.strings").alias("last"))
-    compared = distinct.join(shared, "anchor").select("anchor", "piece", "at.*")
-    texts = rows.select("doc", F.col("text").cast("binary").alias("bytes")).join(compared, "doc")
-    texts = texts.select("anchor", "piece", F.substring("bytes", F.col("start") + 1, F.col("strings") + length - 1).alias("bytes")).dropDuplicates(["anchor", "piece"])
+    distinct = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.first("strings").alias("strings"))
+    shared = distinct.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
+    whole = distinct.where("n > 1").select("anchor", "piece", F.lit(0).alias("first"), F.col("strings").alias("last"))
+    texts = rows.select("doc", "text").mapInArrow(_cut(length, _filter(shared)), "anchor long, piece long, bytes binary").dropDuplicates(["anchor", "piece"])
     found = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "anchor long, piece long, first int, last int")
 
     spans = pieces.join(whole.union(found), ["anchor", "piece"]).select("doc", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length - 1).alias("end")).alias("span"))
@@ -61,8 +61,24 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     return joined.mapInArrow(_remove, schema).withColumnRenamed("id", id_column)
 
 
-def _cut(length: int):
-    """Cuts texts into pieces: runs of strings that have the same anchor."""
+def _filter(shared: DataFrame) -> np.ndarray:
+    """Bits that tell which anchors may be shared by different pieces; its size doesn't depend on the data.
+
+    Pieces that pass it by chance are compared in vain, which changes no result.
+    """
+    place = F.pmod("anchor", F.lit(FILTER_BITS))
+    words = shared.select(F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(anchor, {FILTER_BITS}) % 64 AS int))").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits
+
+
+def _cut(length: int, wanted: np.ndarray | None = None):
+    """Cuts texts into pieces: runs of strings that have the same anchor.
+
+    With `wanted`, gives the bytes of the pieces whose anchors pass that filter.
+    """
     places = length - ANCHOR + 1  # where the anchor of a string can be
 
     def pieces(data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -86,6 +102,14 @@ def _cut(length: int):
             long = np.flatnonzero(np.diff(offsets) >= length)
             if len(long):
                 parts = [pieces(data[offsets[i] : offsets[i + 1]]) for i in long]
+                if wanted is not None:
+                    begin = np.concatenate([p[0] + offsets[i] for i, p in zip(long, parts)])
+                    strings, anchor, piece = (np.concatenate(c) for c in list(zip(*parts))[1:])
+                    place = anchor % FILTER_BITS
+                    some = np.flatnonzero(wanted[place // 64] >> place % 64 & 1)
+                    texts = [data[a : a + n + length - 1].tobytes() for a, n in zip(begin[some], strings[some])]
+                    yield pa.RecordBatch.from_arrays([pa.array(anchor[some]), pa.array(piece[some]), pa.array(texts, pa.binary())], names=["anchor", "piece", "bytes"])
+                    continue
                 doc = np.repeat(rows.column("doc").to_numpy()[long], [len(p[0]) for p in parts])
                 yield pa.RecordBatch.from_arrays([pa.array(doc), *(pa.array(np.concatenate(c)) for c in zip(*parts))], names=["doc", "start", "strings", "anchor", "piece"])
 
