@@ -216,3 +216,12 @@ def test_language_model_and_word_counts(docs, rows, none, pieces, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(by_id[r.doc_id]), sum(counts[w] > 0 for w in by_id[r.doc_id]), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and -math.inf < r.score < 0
     assert attention_lm.score_texts(none, F.lit(False), pieces).count() == 0
+
+
+def test_language_model_beats_word_counts_on_held_out_texts(spark, pieces):
+    # Made-up texts: sentences drawn from a small grammar.
+    pick = random.Random(5).choice
+    text = lambda: " ".join(f"the {pick(['old', 'small', 'red'])} {pick(['fox', 'boat', 'house'])} {pick(['sees', 'meets'])} the {pick(['river', 'garden', 'king'])} ." for _ in range(12))
+    docs = spark.createDataFrame([(i, text()) for i in range(150)], "doc_id long, text string")
+    found = attention_lm.score_texts(docs, F.col("doc_id") % 5 == 1, pieces).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.6 * found[1]
