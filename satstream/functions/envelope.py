@@ -36,4 +36,4 @@ def parse_envelope(text: Column) -> Column:
 def is_valid_envelope(parsed: Column) -> Column:
     """True for a parsed struct that came from a valid message."""
     messages = parsed["messages"]
-    return parsed[CORRUPT_FIELD].isNull() & (F.size(messages) == 1) & messages[0].isNotNull()
+    return parsed[CORRUPT_FIELD].isNull() & (F.size(messages) == 1) & F.get(messages, F.lit(0)).isNotNull()

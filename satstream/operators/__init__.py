@@ -1,7 +1,9 @@
 """DataFrame-to-DataFrame operators; each works on batch and streaming frames
 unless its docstring says otherwise."""
 
+from .audit import topic_audit
 from .decode import decode_records, decode_text, filter_unconfirmed, message_view
+from .fees import fee_rates
 from .rankings import top_addresses, top_overall, top_per_window, top_transactions
 from .series import activity, hourly_totals, series_from_totals, volume, windowed
 from .transactions import (
@@ -18,6 +20,7 @@ __all__ = [
     "activity",
     "decode_records",
     "decode_text",
+    "fee_rates",
     "filter_unconfirmed",
     "hourly_totals",
     "legs",
@@ -31,6 +34,7 @@ __all__ = [
     "top_overall",
     "top_per_window",
     "top_transactions",
+    "topic_audit",
     "transaction_totals",
     "tx_headers",
     "volume",

@@ -160,6 +160,16 @@ def activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity(archived_transactions(spark, data_dir), "1 hour")
 
 
+def fee_rates_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees and fee rates of the archived transactions per UTC hour."""
+    return ops.fee_rates(archived_transactions(spark, data_dir), "1 hour")
+
+
+def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the jobs skip or count again, per hour of arrival on the raw topic."""
+    return ops.topic_audit(table(spark, data_dir, "feed_records"))
+
+
 def activity_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity(archived_transactions(spark, data_dir), "1 hour", "30 minutes")
 

@@ -297,6 +297,58 @@ FROM feed_records
 WHERE value IS NOT NULL
 """
 
+_AMOUNTS = "[TRY_CAST(json_extract_string(e, '{}') AS HUGEINT) FOR e IN json_extract(j, '$.x.{}[*]')]"
+
+FEE_RATES_SQL = _with(
+    ARCHIVE_MESSAGES_CTE,
+    f"""
+, amounts AS (
+  SELECT t - ((t % 3600) + 3600) % 3600 AS w, size,
+         {_AMOUNTS.format("$.prev_out.value", "inputs")} AS spent, {_AMOUNTS.format("$.value", "out")} AS paid
+  FROM tx WHERE t IS NOT NULL
+),
+fees AS (
+  SELECT w, size, CASE WHEN len(spent) > 0 AND len(paid) > 0 AND size > 0 AND list_count(spent) = len(spent)
+                        AND list_count(paid) = len(paid) AND list_sum(spent) >= list_sum(paid)
+                       THEN list_sum(spent) - list_sum(paid) END AS fee
+  FROM amounts
+),
+rates AS (
+  SELECT w, fee, CAST(fee AS DOUBLE) / size AS rate, count(fee) OVER (PARTITION BY w) AS n,
+         row_number() OVER (PARTITION BY w ORDER BY CAST(fee AS DOUBLE) / size NULLS LAST) AS place
+  FROM fees
+)
+SELECT make_timestamp(w * 1000000) AS window_start, make_timestamp((w + 3600) * 1000000) AS window_end,
+       count(fee) AS priced, count(*) - count(fee) AS unpriced, CAST(sum(fee) AS DOUBLE) / 100000000 AS fees,
+       min(rate) FILTER (place * 100 >= n * 10) AS rate_p10,
+       min(rate) FILTER (place * 100 >= n * 50) AS rate_p50,
+       min(rate) FILTER (place * 100 >= n * 90) AS rate_p90
+FROM rates GROUP BY w
+""",
+).replace(")\n, amounts AS", "),\namounts AS")
+
+TOPIC_AUDIT_SQL = f"""
+WITH records AS (
+  SELECT partition, "offset" AS o, timezone('UTC', "timestamp") AS ts, value, decode(value) AS j FROM feed_records
+),
+kinds AS (
+  SELECT ts, TRY_CAST(json_extract_string(CASE WHEN json_valid(j) THEN j END, '$.x.time') AS BIGINT) AS t,
+         CASE WHEN value IS NULL THEN 'empty'
+              WHEN NOT coalesce(CASE WHEN json_valid(j) THEN {_MESSAGE_OK} ELSE false END, false) THEN 'invalid'
+              WHEN json_extract_string(j, '$.op') = 'utx' THEN 'transaction' ELSE 'foreign' END AS kind,
+         value IS NOT NULL AND row_number() OVER (PARTITION BY value ORDER BY ts, partition, o) > 1 AS again,
+         o - lag(o) OVER (PARTITION BY partition ORDER BY o) - 1 AS gap
+  FROM records
+)
+SELECT CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS records,
+       count(*) FILTER (kind = 'empty') AS empty, count(*) FILTER (kind = 'invalid') AS invalid,
+       count(*) FILTER (kind = 'foreign') AS "foreign", count(*) FILTER (kind = 'transaction') AS transactions,
+       count(*) FILTER (again) AS repeated,
+       count(*) FILTER (kind = 'transaction' AND t >= -{MAX_EPOCH_SECONDS} AND t < epoch(date_trunc('hour', ts))) AS late,
+       CAST(coalesce(sum(greatest(gap, 0)), 0) AS BIGINT) AS lost
+FROM kinds GROUP BY ALL
+"""
+
 # Dataset name -> reference SQL.
 BY_DATASET = {
     "decode_messages": DECODED_MESSAGES_SQL,
@@ -308,6 +360,8 @@ BY_DATASET = {
     "archive_scan": ARCHIVE_SCAN_SQL,
     "archive_scan_range": ARCHIVE_SCAN_RANGE_SQL,
     "activity_hourly": HOURLY_ACTIVITY_SQL,
+    "fee_rates_hourly": FEE_RATES_SQL,
+    "topic_audit": TOPIC_AUDIT_SQL,
     "activity_sliding": SLIDING_ACTIVITY_SQL,
     "volume_hourly_in": HOURLY_INPUT_VOLUME_SQL,
     "volume_hourly_out": HOURLY_OUTPUT_VOLUME_SQL,

@@ -25,7 +25,8 @@ class KafkaTopics:
     """A Kafka cluster.
 
     ``options`` adds ``kafka.*`` settings such as security.  Reads split
-    topic partitions into at least ``min_partitions`` Spark tasks, so one
+    topic partitions into at least ``min_partitions`` Spark tasks (by default
+    as many as the session runs at once), so one
     hot partition (all records keyed by one busy address) is spread over
     several tasks; ``max_offsets_per_trigger`` bounds one micro-batch.
     """
@@ -38,16 +39,20 @@ class KafkaTopics:
     def _common(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-    def source_options(self, topic: str, streaming: bool) -> dict[str, str]:
-        """Options of a read of ``topic`` from its earliest offset."""
+    def sink_options(self, topic: str | None = None) -> dict[str, str]:
+        """Options of a write to ``topic``, or to the topic that each row names."""
+        return {**self._common(), **({"topic": topic} if topic else {})}
+
+    def source_options(self, topic: str, streaming: bool, parallelism: int | None = None) -> dict[str, str]:
+        """Options of a read of ``topic`` from its earliest offset, in ``parallelism`` tasks unless set otherwise."""
         out = {
             **self._common(),
             "subscribe": topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
         }
-        if self.min_partitions:
-            out["minPartitions"] = str(self.min_partitions)
+        if self.min_partitions or parallelism:
+            out["minPartitions"] = str(self.min_partitions or parallelism)
         if streaming and self.max_offsets_per_trigger:
             out["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
         if not streaming:
@@ -81,7 +86,7 @@ def read_topic_stream(spark: SparkSession, topics: Topics, topic: str) -> DataFr
     were read.
     """
     if isinstance(topics, KafkaTopics):
-        return spark.readStream.format("kafka").options(**topics.source_options(topic, True)).load()
+        return spark.readStream.format("kafka").options(**topics.source_options(topic, True, spark.sparkContext.defaultParallelism)).load()
     return (
         spark.readStream.schema(RECORD_SCHEMA)
         .option("ignoreMissingFiles", "true")
@@ -92,7 +97,7 @@ def read_topic_stream(spark: SparkSession, topics: Topics, topic: str) -> DataFr
 def read_topic(spark: SparkSession, topics: Topics, topic: str) -> DataFrame:
     """Every record of one topic, as a batch (empty if none was published)."""
     if isinstance(topics, KafkaTopics):
-        return spark.read.format("kafka").options(**topics.source_options(topic, False)).load()
+        return spark.read.format("kafka").options(**topics.source_options(topic, False, spark.sparkContext.defaultParallelism)).load()
     try:
         return spark.read.schema(RECORD_SCHEMA).parquet(topics.path(topic))
     except AnalysisException as missing:
@@ -131,7 +136,7 @@ def write_topics(messages: DataFrame, topics: Topics) -> None:
     """
     if isinstance(topics, KafkaTopics):
         cols = [c for c in ("key", "value", "topic") if c in messages.columns]
-        messages.select(*cols).write.format("kafka").options(**topics._common()).save()
+        messages.select(*cols).write.format("kafka").options(**topics.sink_options()).save()
         return
     rows = _folder_rows(messages, F.col("topic"))
     rows.write.mode("append").partitionBy("topic").parquet(topics.root)
@@ -157,8 +162,7 @@ def write_topic_stream(
         writer = (
             messages.select(*cols)
             .writeStream.format("kafka")
-            .options(**topics._common())
-            .option("topic", topic)
+            .options(**topics.sink_options(topic))
         )
     else:
         writer = (

@@ -22,6 +22,18 @@ def test_kafka_reads_from_earliest_and_tolerates_lost_offsets():
     assert batch["endingOffsets"] == "latest" and "maxOffsetsPerTrigger" not in batch
 
 
+def test_kafka_splits_hot_partitions_by_default():
+    kafka = KafkaTopics("broker:9092")
+    assert kafka.source_options("transactions-raw", streaming=True, parallelism=48)["minPartitions"] == "48"
+
+
+def test_kafka_writes_to_one_topic_or_to_those_of_the_rows():
+    kafka = KafkaTopics("broker:9092", {"kafka.security.protocol": "SSL"})
+    common = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
+    assert kafka.sink_options() == common
+    assert kafka.sink_options("Txs") == {**common, "topic": "Txs"}
+
+
 def test_folder_topics_round_trip(spark):
     root = tempfile.mkdtemp(prefix="topics-")
     topics = FolderTopics(root)
