@@ -10,7 +10,7 @@ from .fanout import (
     start_fanout,
     transactions_of,
 )
-from .live import SERIES, live_snapshot, live_totals, start_live_series
+from .live import SERIES, compact_live_table, live_snapshot, live_totals, start_live_series
 
 __all__ = [
     "FANOUT_TOPICS",
@@ -20,6 +20,7 @@ __all__ = [
     "fanout_output",
     "SERIES",
     "live_totals",
+    "compact_live_table",
     "live_snapshot",
     "run_fanout",
     "start_archiver",

@@ -11,12 +11,15 @@ always equals the batch series over the same records.  State holds one row
 per window (a few thousand per year of hourly windows), so it stays small
 without eviction.
 
-Each micro-batch's changed windows are appended to ``<table>/batch=<id>``.
+Each micro-batch's changed windows are appended to ``<table>/batch=<id>``, as
+one file, with the time of writing.  A stream with a new checkpoint reads the
+topic from its start and numbers its batches anew; its rows are newer and win.
 A batch replayed after a failure carries the same rows again, so the current
 series, the newest row of each window (:func:`live_snapshot`), is unchanged
 and nothing written earlier is ever removed.  A Kafka topic keyed by window
-start, compacted, gives consumers the same view; a long-running table is
-compacted by writing its snapshot to a new table.
+start, compacted, gives consumers the same view.  Between runs,
+:func:`compact_live_table` writes the newest totals to a new table, where the
+stream goes on with the same checkpoint.
 """
 
 from __future__ import annotations
@@ -48,6 +51,7 @@ LIVE_TOTALS_SCHEMA = T.StructType(
         T.StructField("in_sat", _EXACT),
         T.StructField("out_n", T.LongType()),
         T.StructField("out_sat", _EXACT),
+        T.StructField("written_at", T.TimestampType()),
         T.StructField("batch", T.LongType()),
     ]
 )
@@ -72,7 +76,9 @@ def start_live_series(
     root = table.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{root}/batch={batch_id}")
+        # A shuffle, not a coalesce: the aggregation keeps its tasks.
+        rows = batch.repartition(1).withColumn("written_at", F.current_timestamp())
+        rows.write.mode("append").parquet(f"{root}/batch={batch_id}")
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -92,15 +98,28 @@ def live_snapshot(spark: SparkSession, table: str, series: str) -> DataFrame:
     """
     if series not in SERIES:
         raise ValueError(f"series must be one of {SERIES}, not {series!r}")
+    return series_from_totals(_newest(spark, table), series).orderBy("window_start")
+
+
+def compact_live_table(spark: SparkSession, table: str, target: str) -> None:
+    """Write the newest totals of each window of ``table`` to a new table ``target``.
+
+    Run it while the stream is stopped, then start the stream with ``target``
+    and its old checkpoint.  ``table`` is left as it is.
+    """
+    rows = _newest(spark, table).select("window_start", *[f.name for f in LIVE_TOTALS_SCHEMA.fields[1:-1]])
+    rows.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/batch=-1")
+
+
+def _newest(spark: SparkSession, table: str) -> DataFrame:
     try:
-        updates = spark.read.parquet(table)
+        updates = spark.read.schema(LIVE_TOTALS_SCHEMA).parquet(table)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         updates = spark.createDataFrame([], LIVE_TOTALS_SCHEMA)
     values = [c for c in updates.columns if c not in ("window_start", "batch")]
     latest = updates.groupBy("window_start").agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("_row")
+        F.max_by(F.struct(*values), F.struct("written_at", "batch")).alias("_row")
     )
-    windows = latest.select("window_start", *[F.col(f"_row.{c}").alias(c) for c in values])
-    return series_from_totals(windows, series).orderBy("window_start")
+    return latest.select("window_start", *[F.col(f"_row.{c}").alias(c) for c in values])

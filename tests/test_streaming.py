@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 import tempfile
+import threading
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from satstream import operators as ops
@@ -12,10 +15,14 @@ from satstream.plans.datasets import HEADER_COLUMNS, INPUT_LEG_COLUMNS, decoded_
 from satstream.sources import FolderTopics, published
 from satstream.streaming import (
     FANOUT_TOPICS,
+    await_all,
+    await_any,
+    compact_live_table,
     live_snapshot,
     run_fanout,
     start_live_series,
 )
+from satstream.workspace import fresh_folder
 
 from .arrowcmp import assert_same_rows
 from .records import EDGE_MESSAGES, record_rows, records, utc
@@ -132,3 +139,47 @@ def test_the_job_ends_when_any_output_stops(spark):
     await_any(queries)
     stopper.join()
     assert not any(q.isActive for q in queries)
+
+
+def test_a_failed_output_stops_the_others(spark):
+    endless = spark.readStream.format("rate").load()
+    start = lambda df: df.writeStream.format("noop").option("checkpointLocation", fresh_folder(spark, "failing")).start()
+    queries = [start(endless), start(endless.select(F.raise_error(F.lit("made to fail")).cast("int")))]
+    with pytest.raises(StreamingQueryException):
+        await_all(queries)
+    assert not any(q.isActive for q in queries)
+
+
+def test_other_queries_of_the_session_do_not_end_the_job(spark):
+    endless = spark.readStream.format("rate").load()
+    start = lambda: endless.writeStream.format("noop").option("checkpointLocation", fresh_folder(spark, "other")).start()
+    other, own = start(), start()
+    waiting = threading.Thread(target=await_any, args=([own],))
+    waiting.start()
+    other.stop()
+    waiting.join(1)
+    assert waiting.is_alive() and own.isActive
+    own.stop()
+    waiting.join(30)
+    assert not waiting.is_alive()
+
+
+def test_live_table_survives_a_new_checkpoint_and_compaction(spark):
+    work = tempfile.mkdtemp(prefix="live-again-")
+    source = FolderTopics(f"{work}/in")
+    run = lambda table, checkpoint: start_live_series(spark, source, f"{work}/{table}", f"{work}/{checkpoint}", trigger=CATCH_UP).awaitTermination()
+    shown = lambda table: [live_snapshot(spark, f"{work}/{table}", s).collect() for s in ("activity", "inputs", "outputs")]
+    wanted = lambda n: ops.activity(_batch_tx(spark, EDGE_MESSAGES * n), "1 hour").collect()
+    for _ in range(2):  # two batches of the first checkpoint
+        _append(spark, source, EDGE_MESSAGES)
+        run("series", "first")
+    _append(spark, source, EDGE_MESSAGES)
+    run("series", "second")  # its only batch has a lower number than the last one before
+    assert shown("series")[0] == wanted(3)
+
+    compact_live_table(spark, f"{work}/series", f"{work}/compact")
+    compact_live_table(spark, f"{work}/compact", f"{work}/twice")
+    assert shown("series") == shown("compact") == shown("twice")
+    _append(spark, source, EDGE_MESSAGES)
+    run("twice", "second")
+    assert shown("twice")[0] == wanted(4)
