@@ -31,17 +31,18 @@ NO_LANGUAGE = "und"
 def learn_languages(docs: DataFrame, text_column: str = "text", language_column: str = "lang", docs_per_language: int = 200, dictionary_bytes: int = 30_000) -> dict[str, bytes]:
     """A dictionary of text for each language that labels a document.
 
-    It is a bounded sample: whole texts of at most `docs_per_language` labelled
-    documents, chosen by a hash, cut at `dictionary_bytes`. Documents without a
-    text or language are not used.
+    It is a bounded sample: at most `docs_per_language` different texts of
+    labelled documents, chosen by a hash, cut at `dictionary_bytes`.
+    Documents without a text or language are not used.
     """
     text, language = docs[f"`{text_column}`"], docs[f"`{language_column}`"]
     labelled = docs.select(text.alias("text"), language.alias("language"), F.xxhash64(text).alias("order")).where("length(text) > 0 AND language IS NOT NULL")
+    distinct = labelled.select("language", "order").distinct()
     # Hashes are spread evenly: so many of a language's lie below this bound that about twice the wanted number is ranked.
-    counts = F.broadcast(labelled.groupBy("language").count())
-    low = F.col("order") / 2.0**63 < F.least(F.lit(1.0), 4.0 * docs_per_language / F.col("count") - 1)
+    counts = F.broadcast(distinct.groupBy("language").count())
+    low = F.col("order") / 2.0**63 <= F.least(F.lit(1.0), 4.0 * docs_per_language / F.col("count") - 1)
     first = Window.partitionBy("language").orderBy("order")
-    picked = labelled.join(counts, "language").where(low).select("language", "order").distinct()
+    picked = distinct.join(counts, "language").where(low).select("language", "order")
     picked = picked.withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language).drop("n")
     texts = labelled.join(F.broadcast(picked), ["language", "order"]).dropDuplicates(["language", "order"])
     found: dict[str, bytes] = {}

@@ -140,6 +140,12 @@ def test_language_of_held_out_texts(spark, none):
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_languages_of_few_texts_are_learnt(spark):
+    # Each language has two texts, a thousand times each.
+    docs = spark.range(16_000).selectExpr("concat('text ', id % 16) AS text", "concat('l', id % 8) AS lang")
+    assert sorted(language.learn_languages(docs)) == [f"l{i}" for i in range(8)]
+
+
 def test_mix_meets_its_targets(docs, rows, none):
     found = mixing.mix_sources(docs.withColumn("size", F.lit("clash"))).collect()
     assert len(found) == len(rows)
