@@ -9,6 +9,8 @@ only on the key, so equal values stay linked across documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,18 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])|(?<![\d./])\d\d[./]\d\d[./](?:19|20)\d\d(?![\d/]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\w(+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\d-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[A-Za-z0-9_+/-]{8,200}+"
+#: The usual groups of card numbers; they come first, so that a number beside them is not taken in.
+GROUPS = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![\w/-]|\.\d))?|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])"
+DIGITS = r"\d(?:[ -]?\d){12,18}"
+CARD = rf"(?<![\w.-])(?:{GROUPS}|(?!(?:\d{{1,3}} )+{GROUPS}){DIGITS}(?![\w-]))"
+NAMES = "(?i:password|passwd|token|secret|api_key)"
+SECRET = rf"(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<!\w){NAMES}\s?[=:]\s?\"?[A-Za-z0-9_+/-]{{8,}}+"
 
 ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, SECRET))
 #: Every value above holds a digit or an @, or begins with one of these words.
-HINT = r"[0-9@]|AKIA|password|passwd|token|secret|api_key"
+HINT = f"[0-9@]|AKIA|{NAMES}"
+#: Longer values are hashed before each place is, so that the work grows with their length and not its square.
+LONG = 256
 
 #: A range of 73,000 days as two symbols, and where it begins.
 DAYS, FIRST_DAY = (250, 292), "1900-01-01"
@@ -51,10 +59,12 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
         text.alias("text"),
         F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("found"),
     )
-    known = F.transform("found", lambda value: F.struct(value.alias("value"), _kind(value).alias("kind")))
-    coded = F.transform(known, lambda x: F.struct(x["value"].alias("value"), x["kind"].alias("kind"), _numbers(x["value"], x["kind"]).alias("coded")))
-    drawn = F.transform(coded, lambda x: F.struct(x["value"].alias("value"), x["kind"].alias("kind"), feistel(x["coded"]["numbers"], x["coded"]["sizes"], F.concat(F.lit(f"{key}|"), x["coded"]["form"])).alias("numbers")))
-    rows = rows.withColumn("new", F.when(F.size("found") > 0, F.transform(drawn, lambda x: F.coalesce(_written(x["value"], x["kind"], x["numbers"]), x["value"]))))
+    parted = F.transform("found", lambda value: F.struct(value.alias("found"), _behind_card(value).alias("rest")))
+    parted = F.transform(parted, lambda x: F.struct(F.substring(x["found"], F.lit(1), F.length(x["found"]) - F.length(x["rest"])).alias("value"), x["rest"].alias("rest")))
+    known = F.transform(parted, lambda x: F.struct(x["value"].alias("value"), x["rest"].alias("rest"), _kind(x["value"]).alias("kind")))
+    coded = F.transform(known, lambda x: F.struct(x["value"].alias("value"), x["rest"].alias("rest"), x["kind"].alias("kind"), _numbers(x["value"], x["kind"]).alias("coded")))
+    drawn = F.transform(coded, lambda x: F.struct(x["value"].alias("value"), x["rest"].alias("rest"), x["kind"].alias("kind"), feistel(x["coded"]["numbers"], x["coded"]["sizes"], F.concat(F.lit(f"{key}|"), x["coded"]["form"])).alias("numbers")))
+    rows = rows.withColumn("new", F.when(F.size("found") > 0, F.transform(drawn, lambda x: F.concat(F.coalesce(_written(x["value"], x["kind"], x["numbers"]), x["value"]), x["rest"]))))
     between = F.split("text", ANY, -1)
     joined = F.concat_ws("", F.flatten(F.zip_with(between, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
     replaced = F.size(F.filter(F.arrays_zip("found", "new"), lambda x: x["found"] != x["new"]))
@@ -74,15 +84,22 @@ def feistel(values: Column, sizes: Column, key: Column) -> Column:
         other = F.when(first, F.slice(state, half + 1, F.size(state))).otherwise(F.slice(state, F.lit(1), half))
         seed = F.concat_ws(",", key, number.cast("string"), F.concat_ws(".", other.cast("array<string>")))
 
-        def shifted(value: Column, place: Column) -> Column:
+        seed = F.when(F.size(state) > LONG, F.sha2(seed, 256)).otherwise(seed)
+
+        def shifted(seed: Column, value: Column, place: Column) -> Column:
             by = F.conv(F.substring(F.sha2(F.concat_ws("/", seed, place.cast("string")), 256), 1, 12), 16, 10).cast("long")
             return F.when((place < half) == first, F.pmod(value + by, F.element_at(sizes, (place + 1).cast("int")))).otherwise(value)
 
-        return F.transform(state, shifted)
+        return _once(seed, lambda seed: F.transform(state, lambda value, place: shifted(seed, value, place)))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), values, one_round)
 
 
+def _once(value: Column, result: Callable[[Column], Column]) -> Column:
+    """`result` of a value that is computed once, not again for each element of an array."""
+    return F.transform(F.array(value), lambda x: result(x))[0]
+
+
 def _full(value: Column, pattern: str) -> Column:
     return value.rlike(f"^(?:{pattern})$")
 
@@ -91,6 +108,17 @@ def _digits(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"\D", ""), "").cast("array<long>")
 
 
+def _behind_card(value: Column) -> Column:
+    """A short number at the end of a value that is a card number without it, and none with it."""
+    last = r"[ -]\d{1,3}$"
+    card = F.regexp_replace(value, last, "")
+    return F.when(_full(value, DIGITS) & value.rlike(last) & _full(card, DIGITS) & ~_is_card(value) & _is_card(card), F.regexp_extract(value, last, 0)).otherwise("")
+
+
+def _is_card(value: Column) -> Column:
+    return _check_sum(_digits(value)) % 10 == 0
+
+
 def _kind(value: Column) -> Column:
     """The format of a found value; null if it fails the format's check."""
     parts = lambda pattern: F.split(value, pattern).cast("array<long>")
@@ -98,13 +126,13 @@ def _kind(value: Column) -> Column:
     area, group, serial = (F.element_at(parts("-"), i) for i in (1, 2, 3))
     return (
         F.when(value.contains("@"), "mail")
-        .when(value.rlike("^(?:AKIA|password|passwd|token|secret|api_key)"), "secret")
+        .when(value.rlike(f"^(?:AKIA|{NAMES})"), "secret")
         .when(_full(value, r"\d{1,3}(?:\.\d{1,3}){3}"), F.when(F.forall(parts(r"\."), lambda p: p < 256), "ip"))
         .when(_full(value, r"\d{4}-\d\d-\d\d"), F.when(day("yyyy-MM-dd"), "yyyy-MM-dd"))
         .when(_full(value, r"\d\d\.\d\d\.\d{4}"), F.when(day("dd.MM.yyyy"), "dd.MM.yyyy"))
         .when(_full(value, r"\d\d/\d\d/\d{4}"), F.when(day("dd/MM/yyyy"), "dd/MM/yyyy").when(day("MM/dd/yyyy"), "MM/dd/yyyy"))
         .when(_full(value, r"\d{3}-\d{2}-\d{4}"), F.when((area > 0) & (area < 900) & (area != 666) & (group > 0) & (serial > 0), "social"))
-        .when(_full(value, r"\d(?:[ -]?\d){12,18}"), F.when(_check_sum(_digits(value)) % 10 == 0, "card"))
+        .when(_full(value, DIGITS), F.when(_is_card(value), "card"))
         .otherwise("phone")
     )
 
@@ -120,9 +148,7 @@ def _numbers(value: Column, kind: Column) -> Column:
     card = _digits(value)
     # Letters and digits of other values change within their class, except for a
     # country code, an assignment's name and a mail domain's ending.
-    start = F.length(F.regexp_extract(value, r"^(?:AKIA|\w+\s?[=:]\s?\"?|\+\d{1,3}(?=[ .(-]))", 0))
-    end = F.length(value) - F.when(kind == "mail", F.length(F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0))).otherwise(0)
-    base = F.transform(F.split(value, ""), lambda c, i: F.when((i < start) | (i >= end), 0).otherwise(_base(c)))
+    base = _once(_changing(value, kind), lambda span: F.transform(F.split(value, ""), lambda c, i: F.when((i < span["start"]) | (i >= span["end"]), 0).otherwise(_base(c))))
     form = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]", "0"), "[A-Z]", "A"), "[a-z]", "a")
     letters = F.zip_with(F.split(value, ""), base, lambda c, b: F.when(b > 0, F.ascii(c) - b).otherwise(0).cast("long"))
     return (
@@ -134,6 +160,13 @@ def _numbers(value: Column, kind: Column) -> Column:
     )
 
 
+def _changing(value: Column, kind: Column) -> Column:
+    """Where the letters and digits that change start and end."""
+    start = F.length(F.regexp_extract(value, r"^(?:AKIA|\w+\s?[=:]\s?\"?|\+\d{1,3}(?=[ .(-]))", 0))
+    end = F.length(value) - F.when(kind == "mail", F.length(F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0))).otherwise(0)
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _base(char: Column) -> Column:
     """The code of the first letter or digit of an ASCII character's class; 0 for others."""
     return F.when(char.rlike("^[0-9]$"), 48).when(char.rlike("^[A-Z]$"), 65).when(char.rlike("^[a-z]$"), 97).otherwise(0)
@@ -148,9 +181,7 @@ def _written(value: Column, kind: Column, numbers: Column) -> Column:
     place = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", ""))
     spaced = F.transform(F.split(value, ""), lambda c, i: F.when(_base(c) == 48, F.element_at(card, place(i)).cast("string")).otherwise(c))
     letters = F.zip_with(F.split(value, ""), numbers, lambda c, n: F.struct(c.alias("c"), n.alias("n"), _base(c).alias("b")))
-    fixed = F.length(F.regexp_extract(value, r"^(?:AKIA|\w+\s?[=:]\s?\"?|\+\d{1,3}(?=[ .(-]))", 0))
-    end = F.length(value) - F.when(kind == "mail", F.length(F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0))).otherwise(0)
-    written = F.transform(letters, lambda x, i: F.when((x["b"] > 0) & (i >= fixed) & (i < end), F.char(x["b"] + x["n"])).otherwise(x["c"]))
+    written = _once(_changing(value, kind), lambda span: F.transform(letters, lambda x, i: F.when((x["b"] > 0) & (i >= span["start"]) & (i < span["end"]), F.char(x["b"] + x["n"])).otherwise(x["c"])))
     return (
         F.when(kind == "ip", F.concat_ws(".", numbers.cast("array<string>")))
         .when(kind == "social", F.format_string("%03d-%02d-%04d", area, nth(2) + 1, nth(3) + 1))

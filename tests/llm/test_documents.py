@@ -191,6 +191,18 @@ def test_pseudonyms_keep_format_and_link(spark, none):
     assert pseudonyms.pseudonymize(none, "key").count() == 0
 
 
+def test_no_part_of_a_private_value_stays(spark):
+    # Card numbers and credentials are made up for the test.
+    card, spaced, long = "4512160218721939", "4512 1602 1872 1939", "aB3x" * 5000
+    texts = [f"{card} 12/27", f"{card} 123", f"{spaced} 12/27", f"{spaced} 123 ok", f"7 {card}", f"7 {spaced}", 'TOKEN = "q7Rt5Zu8Kp"', "Api_Key: q7Rt5Zu8Kp", f"token={long} end"]
+    found = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    stays = [i for i, text in enumerate(found) if any(part in text for part in (card, spaced, "q7Rt5Zu8Kp", "aB3x" * 4))]
+    assert stays == []
+    assert [len(t) for t in found] == [len(t) for t in texts]
+    assert [t[-6:] for t in found[:1] + found[2:3]] == [" 12/27"] * 2 and found[1].endswith(" 123") and found[3].endswith(" 123 ok")
+    assert found[4][:2] == found[5][:2] == "7 " and found[6].startswith('TOKEN = "') and found[8].endswith(" end")
+
+
 def test_feistel_is_one_to_one(spark):
     pairs = spark.range(12 * 7).select(F.array(F.floor(F.col("id") / 7), F.col("id") % 7).alias("v"))
     mapped = pairs.select(pseudonyms.feistel(F.col("v"), F.array(F.lit(12), F.lit(7)).cast("array<long>"), F.lit("k")).alias("v"))
