@@ -4,9 +4,11 @@ A page is read as text blocks, each with the path of tags above it. Blocks of
 one path look alike, so their text length and punctuation are taken together,
 as means per block. Each path is smoothed with the paths beside it under the
 same parent, length and punctuation are fused into one figure, and paths that
-stay far below the best one are dropped. Elements that say what they are (menus,
-forms, adverts, comments) never take part, and where a page marks its article,
-only the article does.
+stay far below the best one are dropped. Lists, tables and captions are short, so
+they go with the paragraphs beside them: what lies in the same element as a
+kept paragraph is kept, unless it is nothing but links. Elements that say what they are
+(menus, forms, adverts, comments) never take part, and where a page marks its
+article, all the rest of the article is kept and nothing else.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,17 +43,29 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 THRESHOLD = 0.1
 
 
+class _Block(NamedTuple):
+    path: tuple[str, ...]
+    #: The elements of the path, numbered over the page.
+    elements: tuple[int, ...]
+    heading: bool
+    in_article: bool
+    only_links: bool
+    text: str
+
+
 class _Blocks(HTMLParser):
-    """Reads a page as `blocks`: (path, is a heading, lies in an article, text)."""
+    """Reads a page as `blocks`."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], bool, bool, str]] = []
-        self.open: list[tuple[str, bool]] = []  # block elements, and whether they are dropped
+        self.blocks: list[_Block] = []
+        self.open: list[tuple[str, bool, int]] = []  # block elements, whether they are dropped, and their numbers
         self.text: list[str] = []
+        self.elements, self.in_link, self.only_links = 0, False, True
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
+            self.in_link |= tag == "a"
             return
         if tag in EMPTY:
             self.text.append(" ")
@@ -58,13 +73,15 @@ class _Blocks(HTMLParser):
         self._end_block()
         if self.open and (self.open[-1][0] == "p" or tag in ENDS.get(self.open[-1][0], ())):
             self.open.pop()
-        self.open.append((tag, (bool(self.open) and self.open[-1][1]) or self._is_aside(tag, dict(attrs))))
+        self.elements += 1
+        self.open.append((tag, (bool(self.open) and self.open[-1][1]) or self._is_aside(tag, dict(attrs)), self.elements))
 
     def handle_startendtag(self, tag, attrs):
         self.text.append("" if tag in INLINE else " ")
 
     def handle_endtag(self, tag):
         if tag in INLINE or tag in EMPTY:
+            self.in_link &= tag != "a"
             return
         self._end_block()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -74,6 +91,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
+            self.only_links &= self.in_link or data.isspace()
 
     def close(self):
         super().close()
@@ -90,16 +108,17 @@ class _Blocks(HTMLParser):
         return any(ASIDE.fullmatch(name) for name in names)
 
     def _within(self, tag: str) -> bool:
-        return any(name == tag for name, _ in self.open)
+        return any(name == tag for name, _, _ in self.open)
 
     def _end_block(self):
         text = " ".join("".join(self.text).split())
+        only_links, self.only_links = self.only_links, True
         self.text.clear()
         if text:
-            path = tuple(name for name, _ in self.open)
+            path = tuple(name for name, _, _ in self.open)
             heading = bool(HEADINGS.intersection(path))
             if heading or "header" not in path:
-                self.blocks.append((path, heading, "article" in path, text))
+                self.blocks.append(_Block(path, tuple(number for _, _, number in self.open), heading, "article" in path, only_links, text))
 
 
 def main_text(html: str | None) -> str:
@@ -109,13 +128,13 @@ def main_text(html: str | None) -> str:
     page = _Blocks()
     page.feed(html)
     page.close()
-    blocks = [b for b in page.blocks if b[2]] or page.blocks
+    blocks = [b for b in page.blocks if b.in_article] or page.blocks
     by_path, by_parent = defaultdict(lambda: [0, 0, 0]), defaultdict(lambda: [0, 0, 0])
-    for path, _, _, text in blocks:
-        for sums in (by_path[path], by_parent[path[:-1]]):
+    for block in blocks:
+        for sums in (by_path[block.path], by_parent[block.path[:-1]]):
             sums[0] += 1
-            sums[1] += len(text)
-            sums[2] += len(PUNCTUATION.findall(text))
+            sums[1] += len(block.text)
+            sums[2] += len(PUNCTUATION.findall(block.text))
 
     def figure(path: tuple[str, ...]) -> float:
         own, beside = by_path[path], by_parent[path[:-1]]
@@ -124,13 +143,17 @@ def main_text(html: str | None) -> str:
 
     figures = {path: figure(path) for path in by_path}
     least = THRESHOLD * max(figures.values(), default=0)
+    around = {b.elements[-2 if b.path[-1] == "p" and len(b.path) > 1 else -1] for b in blocks if b.path and figures[b.path] >= least}
+
+    def belongs(block: _Block) -> bool:
+        return block.in_article or not block.only_links and not around.isdisjoint(block.elements)
+
     kept, next_kept = [], False
-    for path, heading, _, text in reversed(blocks):
-        if figures[path] >= least or heading and next_kept:  # a heading goes with what it heads
-            kept.append(text)
-            next_kept = True
-        else:
-            next_kept = False
+    for block in reversed(blocks):
+        # A heading goes with what it heads.
+        next_kept = figures[block.path] >= least or (next_kept if block.heading else belongs(block))
+        if next_kept:
+            kept.append(block.text)
     return " ".join(reversed(kept))
 
 

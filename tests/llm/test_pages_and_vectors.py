@@ -23,6 +23,16 @@ def test_paths_decide_where_no_article_is_marked():
     assert text.startswith("Head Sentence 0") and text.endswith("So does this one.")
 
 
+def test_short_parts_of_an_article_stay():
+    long = "<p>" + "A sentence of the article that is about sixty characters long. " * 8 + "</p>"
+    parts = "<h2>You need</h2><ul><li>2 eggs<li><b>flour</b></ul><table><tr><td>Energy<td>90 kJ</table><figure><img><figcaption>The dough</figcaption></figure>"
+    menu = "<ul><li><a href='/'>Home</a><li><a href='/b'>Blog</a></ul>"
+    for page in (f"<body>{menu}<article>{long}{parts}{long}</article>", f"<body>{menu}<div>{long}{parts}{menu}{long}</div><table><tr><td>x</table>"):
+        text = page_text.main_text(page)
+        assert "long. You need 2 eggs flour Energy 90 kJ The dough A sentence" in text
+        assert text.startswith("A sentence") and text.endswith("long.") and "Blog" not in text
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain text", "x"), (4, "<p>open <b>ended", "x"), (5, "<" * 50, "x")], "page_id long, html string, text string")
     found = {r.page_id: r.text for r in page_text.extract_text(pages, without=("html",)).collect()}
