@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import attention_lm, language, mixing, neighbours, ngram_join, page_text, pseudonyms, repeats, subwords
+from . import attention_lm, language, mixing, near_vectors, neighbours, ngram_join, page_text, pseudonyms, repeats, subwords
 
 #: Enough for a table that is to be read by others only in pseudonymised form; set your own in production.
 PSEUDONYM_KEY = "documents"
@@ -67,3 +67,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur elsewhere."""
     return repeats.remove_repeats(table(spark, folder, "documents")).drop("spans", "kept")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return near_vectors.near_groups(table(spark, folder, "embeddings"))
