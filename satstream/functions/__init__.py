@@ -7,6 +7,8 @@ from .timefn import (
     DAY_MICROS,
     HOUR_MICROS,
     MAX_EPOCH_SECONDS,
+    MAX_MICROS,
+    MIN_MICROS,
     bucket_bounds,
     bucket_start,
     duration_micros,
@@ -18,6 +20,8 @@ __all__ = [
     "DAY_MICROS",
     "HOUR_MICROS",
     "MAX_EPOCH_SECONDS",
+    "MAX_MICROS",
+    "MIN_MICROS",
     "EXACT_SUM_TYPE",
     "btc_total",
     "bucket_bounds",

@@ -15,8 +15,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude of epoch seconds that a timestamp holds: its microseconds are a signed 64-bit integer.
-MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
+# A timestamp is a signed 64-bit number of microseconds.
+MIN_MICROS, MAX_MICROS = -(2**63), 2**63 - 1
+# Largest magnitude of epoch seconds that it holds.
+MAX_EPOCH_SECONDS = MAX_MICROS // 1_000_000
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 86_400_000_000
@@ -41,9 +43,10 @@ def event_time(seconds: Column) -> Column:
 
 
 def has_window(ts: Column, width_micros: int) -> Column:
-    """Whether windows of ``width_micros`` around ``ts`` fit a timestamp; false for a null time."""
-    limit = 2**63 - 1 - 2 * width_micros
-    return F.coalesce(F.unix_micros(ts).between(-limit, limit), F.lit(False))
+    """Whether the epoch-aligned bucket around ``ts`` fits a timestamp; false for a null time."""
+    micros = F.unix_micros(ts)
+    into = F.pmod(micros, F.lit(width_micros))
+    return F.coalesce(micros.between(F.lit(MIN_MICROS) + into, F.lit(MAX_MICROS - width_micros) + into), F.lit(False))
 
 
 def bucket_start(ts: Column, width_micros: int) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import bucket_bounds, bucket_start, duration_micros, exact_sum, has_window, to_btc
+from ..functions import MAX_MICROS, MIN_MICROS, bucket_bounds, bucket_start, duration_micros, exact_sum, has_window, to_btc
 
 _PANE, _START = "_pane_start", "_window_start"
 
@@ -44,25 +44,33 @@ def windowed(
     step = width if slide is None else duration_micros(slide)
     if step > width:
         raise ValueError(f"slide {slide!r} is longer than the window {duration!r}")
-    timed = df.where(has_window(F.col(time_col), width))
     names = list(partial)
     partial_aggs = [agg.alias(name) for name, agg in partial.items()]
     merge_aggs = [merge[name].alias(name) for name in names]
 
     if step == width:
+        timed = df.where(has_window(F.col(time_col), width))
         out = timed.groupBy(*by, bucket_start(F.col(time_col), width).alias(_START)).agg(*partial_aggs)
         return out.select(*by, *bucket_bounds(F.col(_START), width), *names)
 
     pane = math.gcd(width, step)
+    timed = df.where(has_window(F.col(time_col), pane))
     panes = timed.groupBy(*by, bucket_start(F.col(time_col), pane).alias(_PANE)).agg(*partial_aggs)
-    first = F.col(_PANE) + F.lit(pane - width)
-    first = first + F.pmod(-first, F.lit(step))
-    last = F.col(_PANE) - F.pmod(F.col(_PANE), F.lit(step))
-    starts = F.explode(F.sequence(first, last, F.lit(step))).alias(_START)
+    starts = F.explode(_starts(F.col(_PANE), pane, width, step)).alias(_START)
     out = panes.select(*by, starts, *names).groupBy(*by, _START).agg(*merge_aggs)
     return out.select(*by, *bucket_bounds(F.col(_START), width), *names)
 
 
+def _starts(pane_start: Column, pane: int, width: int, step: int) -> Column:
+    """Starts of the windows that hold a pane and fit a timestamp."""
+    lowest, highest = -(-MIN_MICROS // step * step), (MAX_MICROS - width) // step * step
+    earliest = pane_start + F.lit(pane - width)
+    earliest = earliest + F.pmod(F.lit(step) - F.pmod(earliest, F.lit(step)), F.lit(step))
+    first = F.when(pane_start >= F.lit(lowest + width), earliest).otherwise(F.lit(lowest))
+    last = F.least(pane_start - F.pmod(pane_start, F.lit(step)), F.lit(highest))
+    return F.when(pane_start >= F.lit(lowest), F.when(first <= last, F.sequence(first, last, F.lit(step))))
+
+
 def activity(
     transactions: DataFrame,
     duration: str = "1 hour",

@@ -122,7 +122,8 @@ def test_empty_input_keeps_schema(spark):
 
 def test_json_is_parsed_once(spark):
     plan = ops.legs_in(_tx(spark, EDGE_MESSAGES))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    # Once for all rows, and again for those with a text that looks like an object or list.
+    assert plan.count("from_json") == 2
 
 
 def test_message_view_layout(spark):
@@ -148,3 +149,12 @@ def test_times_up_to_the_end_of_the_range(spark):
     tx = ops.normalize_transactions(ops.decode_text(lines, "line"))
     assert tx.where("timestamp IS NOT NULL").count() == 2
     assert ops.activity(tx, "1 hour", "30 minutes").count() == 0
+
+
+def test_an_object_or_list_in_a_text_field_is_invalid(spark):
+    # Made-up messages; the ones whose text only looks like JSON are valid.
+    valid = ['{"op":"utx","x":{"hash":"{\\"a\\":1}","relayed_by":true}}', '{"op":"utx","x":{"out":[null,{"addr":"[1]"}],"inputs":[{"script":"{}","prev_out":null}]}}']
+    fields = ['"hash":{"a":1}', '"relayed_by":[]', '"out":[{"addr":"a"},{"addr":[1]}]', '"out":[{"spent":{}}]', '"inputs":[{"script":[2]}]', '"inputs":[{"prev_out":{"script":{}}}]']
+    invalid = ['{"op":["utx"],"x":{}}', '{"op":{},"x":{"hash":"t"}}', *['{"op":"utx","x":{' + f + "}}" for f in fields]]
+    assert ops.decode_records(records(spark, invalid)).count() == 0
+    assert ops.decode_records(records(spark, [*valid, *invalid])).count() == len(valid)

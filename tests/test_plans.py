@@ -38,11 +38,12 @@ FORBIDDEN = (
 
 
 @pytest.mark.parametrize("name", BATCH_DATASETS)
-def test_plan_is_spark_native_and_parses_once(spark, sf_small, name):
+def test_plan_is_spark_native_and_parses_no_more_than_needed(spark, sf_small, name):
     plan = getattr(datasets, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan, node
-    assert plan.count("from_json(") == 1
+    # The second parse is only for messages with a text that looks like an object or list.
+    assert plan.count("from_json(") == 2
 
 
 @pytest.mark.parametrize("name", ["activity_hourly", "volume_hourly_in", "top_addresses_daily_out"])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from satstream import operators as ops
+from satstream.functions import duration_micros
 
 from .records import EDGE_MESSAGES, records
 
@@ -116,3 +117,21 @@ def test_huge_amounts_never_overflow(spark):
     assert ops.volume(legs, "1 hour").first().total == 2 * big / 1e8
     assert ops.volume(legs, "1 hour", "30 minutes").first().total == 2 * big / 1e8
     assert ops.top_per_window(legs, "1 day").first().total == 2 * big / 1e8
+
+
+@pytest.mark.parametrize("duration, slide", [("1 day", None), ("1 hour", "30 minutes"), ("90 minutes", "1 hour"), ("1 day", "7 minutes")])
+def test_every_window_that_fits_a_timestamp_counts(spark, duration, slide):
+    least, most = -(2**63), 2**63 - 1
+    width = duration_micros(duration)
+    step = duration_micros(slide) if slide else width
+    times = [end + sign * away for end, sign in ((least, 1), (most, -1)) for away in (0, 1, step - 1, step, width // 2, width - 1, width, width + 1, 2 * width, 3 * width)]
+    rows = spark.createDataFrame([(t,) for t in times], "t long").selectExpr("timestamp_micros(t) AS timestamp", "'h' AS hash", "1 AS size")
+    expected = {}
+    for t in times:
+        start = t // step * step
+        while start > t - width:
+            if least <= start and start + width <= most:
+                expected[start] = expected.get(start, 0) + 1
+            start -= step
+    got = ops.activity(rows, duration, slide, sort=False).select(F.unix_micros("window_start"), F.unix_micros("window_end"), "count").collect()
+    assert {(a, b): n for a, b, n in got} == {(start, start + width): n for start, n in expected.items()}

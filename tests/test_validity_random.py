@@ -1,8 +1,7 @@
 """Random messages: Spark's decode and the DuckDB reference agree on validity and values.
 
-Every message here is generated at random for the test.  Text fields only
-receive scalars and no message carries text after its closing brace (two
-cases the JSON reader accepts but the validity rule does not).
+Every message here is generated at random for the test, with wrong kinds at
+every level and texts that look like objects or lists.
 """
 
 import json
@@ -40,9 +39,9 @@ def _value(rng, kind):
     if roll < 0.05:
         return None
     if roll < 0.06:
-        return _wrong(rng) if kind != "text" else rng.choice([1.5, 12, True, False])
+        return _wrong(rng) if kind != "text" else rng.choice([1.5, 12, True, False, {"a": 1}, [], ["b"], {}])
     if kind == "text":
-        return rng.choice(["A", "bc1qxyz", "", "Ünï", "t1"])
+        return rng.choice(["A", "bc1qxyz", "", "Ünï", "t1", '{"a":1}', "[", "[]"])
     return _integer(rng, 32 if kind == "int32" else 64)
 
 
