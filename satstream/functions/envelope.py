@@ -69,13 +69,14 @@ def _once(value: Column, function: Callable[[Column], Column]) -> Column:
 
 def _any_text(parsed: Column, test: Callable[[Column], Column]) -> Column:
     """Whether ``test`` holds for any text field of a message."""
-    x = F.get(parsed["messages"], F.lit(0))["x"]
+    message = F.get(parsed["messages"], F.lit(0))
+    x = message["x"]
 
     def in_leg(leg: Column) -> Column:
         return test(leg["addr"]) | test(leg["script"]) | test(leg["spent"])
 
     # A missing field gives null, which hides no field that passes.
-    flat = test(F.get(parsed["messages"], F.lit(0))["op"]) | test(x["hash"]) | test(x["relayed_by"])
+    flat = test(message["op"]) | test(x["hash"]) | test(x["relayed_by"])
     inputs = F.exists(x["inputs"], lambda leg: test(leg["script"]) | in_leg(leg["prev_out"]))
     return F.coalesce(flat | inputs | F.exists(x["out"], in_leg), F.lit(False))
 

@@ -155,6 +155,6 @@ def test_an_object_or_list_in_a_text_field_is_invalid(spark):
     # Made-up messages; the ones whose text only looks like JSON are valid.
     valid = ['{"op":"utx","x":{"hash":"{\\"a\\":1}","relayed_by":true}}', '{"op":"utx","x":{"out":[null,{"addr":"[1]"}],"inputs":[{"script":"{}","prev_out":null}]}}']
     fields = ['"hash":{"a":1}', '"relayed_by":[]', '"out":[{"addr":"a"},{"addr":[1]}]', '"out":[{"spent":{}}]', '"inputs":[{"script":[2]}]', '"inputs":[{"prev_out":{"script":{}}}]']
-    invalid = ['{"op":["utx"],"x":{}}', '{"op":{},"x":{"hash":"t"}}', *['{"op":"utx","x":{' + f + "}}" for f in fields]]
+    invalid = ['{"op":["utx"],"x":{}}', '{"op" : \\n {"a":1}}', '{"\\u006fp":[1],"x":{}}', '{"op":{},"x":{"hash":"t"}}', *['{"op":"utx","x":{' + f + "}}" for f in fields]]
     assert ops.decode_records(records(spark, invalid)).count() == 0
     assert ops.decode_records(records(spark, [*valid, *invalid])).count() == len(valid)
