@@ -2,10 +2,12 @@
 unless its docstring says otherwise."""
 
 from .audit import topic_audit
+from .components import connected_components
 from .decode import decode_records, decode_text, filter_unconfirmed, message_view
 from .fees import fee_rates
 from .rankings import top_addresses, top_overall, top_per_window, top_transactions
 from .series import activity, hourly_totals, series_from_totals, volume, windowed
+from .tracing import largest_spender, trace_funds
 from .transactions import (
     legs,
     legs_in,
@@ -15,14 +17,18 @@ from .transactions import (
     transaction_totals,
     tx_headers,
 )
+from .wallets import address_wallets, wallet_flows
 
 __all__ = [
     "activity",
+    "address_wallets",
+    "connected_components",
     "decode_records",
     "decode_text",
     "fee_rates",
     "filter_unconfirmed",
     "hourly_totals",
+    "largest_spender",
     "legs",
     "legs_in",
     "legs_out",
@@ -35,8 +41,10 @@ __all__ = [
     "top_per_window",
     "top_transactions",
     "topic_audit",
+    "trace_funds",
     "transaction_totals",
     "tx_headers",
     "volume",
+    "wallet_flows",
     "windowed",
 ]

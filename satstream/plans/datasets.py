@@ -233,6 +233,25 @@ def batch_report_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_report(spark, data_dir, RANGE_START, RANGE_END)
 
 
+def _staged_transactions(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """The archived transactions, written once for jobs that read them several times."""
+    archived_transactions(spark, data_dir).write.parquet(f"{work}/transactions")
+    return spark.read.parquet(f"{work}/transactions")
+
+
+def wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of each address's wallet and return what each wallet received, spent and kept."""
+    work = fresh_folder(spark, "wallet_flows")
+    ops.address_wallets(_staged_transactions(spark, data_dir, work)).write.parquet(f"{work}/addresses")
+    return ops.wallet_flows(spark.read.parquet(f"{work}/addresses"))
+
+
+def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When money of the largest spender could first have reached each other address."""
+    transactions = _staged_transactions(spark, data_dir, fresh_folder(spark, "trace_funds"))
+    return ops.trace_funds(transactions, ops.largest_spender(transactions))
+
+
 # Streams ----------------------------------------------------------------------
 
 
