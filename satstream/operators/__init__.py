@@ -3,7 +3,7 @@ unless its docstring says otherwise."""
 
 from .audit import topic_audit
 from .components import connected_components
-from .decode import decode_records, decode_text, filter_unconfirmed, message_view
+from .decode import decode_records, decode_text, filter_unconfirmed, judge_text, message_view
 from .fees import fee_rates
 from .rankings import top_addresses, top_overall, top_per_window, top_transactions
 from .series import activity, hourly_totals, series_from_totals, volume, windowed
@@ -28,6 +28,7 @@ __all__ = [
     "fee_rates",
     "filter_unconfirmed",
     "hourly_totals",
+    "judge_text",
     "largest_spender",
     "legs",
     "legs_in",

@@ -13,19 +13,31 @@ from ..schema import UNCONFIRMED_OP
 _PARSED = "_envelope"
 
 
-def decode_text(df: DataFrame, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
-    """Valid envelopes ``(keep..., op, x)`` parsed from a text column.
+def _parsed(df: DataFrame, text: Column | str, keep: Sequence[str]) -> DataFrame:
+    """The parse of each text beside the columns in ``keep``.
 
-    Invalid text gives no row; repeated text gives repeated rows.  The parse
-    runs inside a generator, so the validity filter and the projections
+    It runs inside a generator, so the validity test and the projections
     above it read one materialised struct instead of having the optimizer
     copy the JSON parse into each of them.
     """
     text_col = F.col(text) if isinstance(text, str) else text
-    parsed = df.select(
-        *keep, F.inline(F.array(F.struct(parse_envelope(text_col).alias(_PARSED))))
-    )
-    return parsed.where(is_valid_envelope(F.col(_PARSED))).select(
+    return df.select(*keep, F.inline(F.array(F.struct(parse_envelope(text_col).alias(_PARSED)))))
+
+
+def judge_text(df: DataFrame, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep..., valid, op, x`` for every row of ``df``; an invalid text has no ``op`` and ``x``."""
+    parsed = _parsed(df, text, keep)
+    valid = F.coalesce(is_valid_envelope(F.col(_PARSED)), F.lit(False))
+    message = F.col(_PARSED)["messages"][0]
+    return parsed.select(*keep, valid.alias("valid"), *[F.when(valid, message[c]).alias(c) for c in ("op", "x")])
+
+
+def decode_text(df: DataFrame, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid envelopes ``(keep..., op, x)`` parsed from a text column.
+
+    Invalid text gives no row; repeated text gives repeated rows.
+    """
+    return _parsed(df, text, keep).where(is_valid_envelope(F.col(_PARSED))).select(
         *keep, F.col(_PARSED)["messages"][0]["op"].alias("op"), F.col(_PARSED)["messages"][0]["x"].alias("x")
     )
 

@@ -8,6 +8,7 @@ the amount in BTC.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,20 @@ from ..functions import EXACT_SUM_TYPE, event_time, exact, to_btc
 SIDES = ("inputs", "outputs")
 
 
-def normalize_transactions(unconfirmed: DataFrame) -> DataFrame:
+def normalize_transactions(unconfirmed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per transaction: ``timestamp, hash, size, inputs, outputs``.
 
     ``inputs`` and ``outputs`` are narrow lists of ``(address, value_sat)``
     in message order: an input takes the address and amount of the output
     it spends (both null without ``prev_out``).  A missing list stays null
     and an empty list stays empty.  Only the two leg fields are carried, so
-    scripts and other wide fields never reach a shuffle or a cache.
+    scripts and other wide fields never reach a shuffle or a cache.  Columns
+    named in ``keep`` stay in front.
     """
     x = F.col("x")
     spent = x["inputs"]["prev_out"]
     return unconfirmed.select(
+        *keep,
         event_time(x["time"]).alias("timestamp"),
         x["hash"].alias("hash"),
         x["size"].alias("size"),

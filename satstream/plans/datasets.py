@@ -36,6 +36,7 @@ from ..streaming import (
     start_live_series,
 )
 from ..workspace import fresh_folder
+from .ledger import LEDGER, build_ledger
 from .report import REPORT_TOPICS, archive_transactions, run_report
 
 CATCH_UP = {"availableNow": True}
@@ -246,6 +247,14 @@ def wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.wallet_flows(spark.read.parquet(f"{work}/addresses"))
 
 
+def transaction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction of archive, topic and backlog once, with its number of copies."""
+    work = fresh_folder(spark, "transaction_ledger")
+    archive, *topics = (table(spark, data_dir, name) for name in ("archive_lines", "feed_records", "feed_backlog"))
+    build_ledger(spark, archive, topics, work)
+    return spark.read.parquet(f"{work}/{LEDGER}")
+
+
 def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """When money of the largest spender could first have reached each other address."""
     transactions = _staged_transactions(spark, data_dir, fresh_folder(spark, "trace_funds"))
