@@ -56,6 +56,7 @@ def parser() -> argparse.ArgumentParser:
 
     fan = job("fanout", "Publish headers, input legs and output legs of the raw topic")
     fan.add_argument("--checkpoints", required=True, help="checkpoint root, one folder per output")
+    fan.add_argument("--keyed", action="store_true", help="name each message's transaction or leg in its key, for compacted topics")
     arc = job("archive", "Archive the raw topic into hourly folders of JSON lines")
     arc.add_argument("--archive", required=True, help="archive root")
     arc.add_argument("--checkpoints", required=True)
@@ -75,7 +76,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(f"satstream-{args.job}").getOrCreate()
     topics = _topics(args)
     if args.job == "fanout":
-        run_fanout(spark, topics, topics, args.checkpoints, _trigger(args))
+        run_fanout(spark, topics, topics, args.checkpoints, _trigger(args), args.keyed)
     elif args.job == "archive":
         query = start_archiver(
             spark, topics, args.archive, args.checkpoints, _trigger(args), args.max_lines_per_file

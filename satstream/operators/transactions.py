@@ -50,15 +50,17 @@ def tx_headers(transactions: DataFrame) -> DataFrame:
     return transactions.select("timestamp", "hash", "size")
 
 
-def legs(transactions: DataFrame, side: str) -> DataFrame:
-    """Exact legs of one side: ``timestamp, hash, address, value_sat``.
+def legs(transactions: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Exact legs of one side: ``keep..., timestamp, hash, address, value_sat``.
 
-    One row per list element; a null or empty list gives no row.
+    One row per list element; a null or empty list gives no row.  Besides columns
+    of ``transactions``, ``keep`` may name ``position``, the leg's place in its list from 0.
     """
     if side not in SIDES:
         raise ValueError(f"side must be one of {SIDES}, not {side!r}")
-    leg = F.explode(F.col(side)).alias("_leg")
-    return transactions.select("timestamp", "hash", leg).select(
+    leg = F.posexplode(F.col(side)).alias("position", "_leg") if "position" in keep else F.explode(F.col(side)).alias("_leg")
+    return transactions.select(*[c for c in keep if c != "position"], "timestamp", "hash", leg).select(
+        *keep,
         "timestamp",
         "hash",
         F.col("_leg.address").alias("address"),
@@ -78,16 +80,18 @@ def processing_stamp(as_of: dt.datetime | None = None) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
-def legs_in(transactions: DataFrame) -> DataFrame:
+def legs_in(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Published input legs: ``timestamp, hash, address, value`` (BTC)."""
-    return legs(transactions, "inputs").select(
+    return legs(transactions, "inputs", keep).select(
+        *keep,
         "timestamp", "hash", "address", to_btc(F.col("value_sat")).alias("value")
     )
 
 
-def legs_out(transactions: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def legs_out(transactions: DataFrame, as_of: dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Published output legs, stamped with the processing time."""
-    return legs(transactions, "outputs").select(
+    return legs(transactions, "outputs", keep).select(
+        *keep,
         "timestamp",
         "hash",
         "address",

@@ -272,6 +272,14 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, out, FANOUT_TOPICS)
 
 
+def stream_fanout_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fan-out's messages for compacted topics: ``topic, key, value``."""
+    work = fresh_folder(spark, "stream_fanout_keyed")
+    out = FolderTopics(root=f"{work}/topics")
+    run_fanout(spark, feed_topics(data_dir), out, f"{work}/checkpoints", CATCH_UP, keyed=True)
+    return published(spark, out, FANOUT_TOPICS, ("key", "value"))
+
+
 def _fanout_topic(spark: SparkSession, data_dir: str, topic: str, columns: T.StructType) -> DataFrame:
     work = fresh_folder(spark, f"stream_{topic}")
     out = FolderTopics(root=f"{work}/topics")

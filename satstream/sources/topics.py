@@ -9,7 +9,7 @@ checkpoint which files it has consumed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -107,11 +107,11 @@ def read_topic(spark: SparkSession, topics: Topics, topic: str) -> DataFrame:
         return spark.createDataFrame([], RECORD_SCHEMA)
 
 
-def published(spark: SparkSession, topics: Topics, names: Iterable[str]) -> DataFrame:
-    """``topic, value`` (text) of every message on the named topics."""
+def published(spark: SparkSession, topics: Topics, names: Iterable[str], columns: Sequence[str] = ("value",)) -> DataFrame:
+    """``topic`` and ``columns`` (``value``, ``key``) as text of every message on the named topics."""
     frames = [
         read_topic(spark, topics, name).select(
-            F.lit(name).alias("topic"), F.col("value").cast("string").alias("value")
+            F.lit(name).alias("topic"), *[F.col(c).cast("string").alias(c) for c in columns]
         )
         for name in names
     ]

@@ -6,11 +6,12 @@ from .fanout import (
     await_all,
     await_any,
     fanout_output,
+    keyed_output,
     run_fanout,
     start_fanout,
     transactions_of,
 )
-from .live import SERIES, compact_live_table, live_snapshot, live_totals, start_live_series
+from .live import SERIES, compact_live_table, live_hours, live_snapshot, live_totals, start_live_series
 
 __all__ = [
     "FANOUT_TOPICS",
@@ -18,9 +19,11 @@ __all__ = [
     "await_all",
     "await_any",
     "fanout_output",
+    "keyed_output",
     "SERIES",
     "live_totals",
     "compact_live_table",
+    "live_hours",
     "live_snapshot",
     "run_fanout",
     "start_archiver",

@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import to_messages
@@ -47,6 +48,25 @@ def fanout_output(records: DataFrame, topic: str) -> DataFrame:
     raise ValueError(f"unknown fan-out topic {topic!r}")
 
 
+def keyed_output(records: DataFrame, topic: str) -> DataFrame:
+    """The rows of :func:`fanout_output` with a ``key`` that names the transaction or the leg.
+
+    A header's key is its hash, a leg's is the hash, a colon and the leg's position in
+    its list, counted from 0.  Without a hash, ``P-O`` takes its place: partition
+    and offset of the source record.  So a compacted topic keeps one header per
+    transaction and one row per leg, however often a message is delivered.
+    """
+    place = F.concat_ws("-", "partition", "offset").alias("_place")
+    decoded = filter_unconfirmed(decode_records(records.select("value", place), keep=("_place",)))
+    tx = normalize_transactions(decoded, keep=("_place",)).withColumn("key", F.coalesce("hash", "_place"))
+    if topic == HEADERS_TOPIC:
+        return tx.select("key", *tx_headers(tx).columns)
+    if topic not in (INPUTS_TOPIC, OUTPUTS_TOPIC):
+        raise ValueError(f"unknown fan-out topic {topic!r}")
+    rows = (legs_in if topic == INPUTS_TOPIC else legs_out)(tx, keep=("key", "position"))
+    return rows.withColumn("key", F.concat_ws(":", "key", "position")).drop("position")
+
+
 def start_fanout(
     spark: SparkSession,
     source: Topics,
@@ -55,16 +75,18 @@ def start_fanout(
     trigger: Mapping[str, object] | None = None,
     outputs: Sequence[str] = FANOUT_TOPICS,
     source_topic: str = RAW_TOPIC,
+    keyed: bool = False,
 ) -> list[StreamingQuery]:
     """Start one streaming query per output topic.
 
     Checkpoints live in ``<checkpoint_root>/<topic>``; restarting with the
-    same root resumes each output after the last batch it committed.
+    same root resumes each output after the last batch it committed.  With
+    ``keyed``, messages carry the keys of :func:`keyed_output`.
     """
     queries = []
     for topic in outputs:
         records = read_topic_stream(spark, source, source_topic)
-        messages = to_messages(fanout_output(records, topic))
+        messages = to_messages(keyed_output(records, topic), keep=("key",)) if keyed else to_messages(fanout_output(records, topic))
         queries.append(
             write_topic_stream(messages, sink, topic, f"{checkpoint_root.rstrip('/')}/{topic}", trigger)
         )
@@ -111,13 +133,14 @@ def run_fanout(
     sink: Topics,
     checkpoint_root: str,
     trigger: Mapping[str, object] | None = None,
+    keyed: bool = False,
 ) -> None:
     """Run the fan-out job until it ends.
 
     With ``trigger={'availableNow': True}`` every output catches up with the
     topic and the call returns; otherwise it runs until one output stops.
     """
-    queries = start_fanout(spark, source, sink, checkpoint_root, trigger)
+    queries = start_fanout(spark, source, sink, checkpoint_root, trigger, keyed=keyed)
     if trigger and trigger.get("availableNow"):
         await_all(queries)
     else:

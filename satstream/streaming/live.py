@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions import to_btc
 from ..operators import hourly_totals, series_from_totals, transaction_totals
 from ..schema import RAW_TOPIC
 from ..sources import Topics, read_topic_stream
@@ -101,6 +102,17 @@ def live_snapshot(spark: SparkSession, table: str, series: str) -> DataFrame:
     return series_from_totals(_newest(spark, table), series).orderBy("window_start")
 
 
+def live_hours(spark: SparkSession, table: str) -> DataFrame:
+    """All current series side by side, one row per window.
+
+    ``window_start, window_end, total_size, tx_count, volume_in, volume_out``; a
+    volume (BTC) is null where no leg of its side falls in the window.
+    """
+    volumes = [F.when(F.col(f"{side}_n") > 0, to_btc(F.col(f"{side}_sat"))).alias(f"volume_{side}") for side in ("in", "out")]
+    rows = _newest(spark, table)
+    return rows.select("window_start", "window_end", F.col("size_total").alias("total_size"), F.col("hashed").alias("tx_count"), *volumes).orderBy("window_start")
+
+
 def compact_live_table(spark: SparkSession, table: str, target: str) -> None:
     """Write the newest totals of each window of ``table`` to a new table ``target``.
 

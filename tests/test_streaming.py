@@ -183,3 +183,31 @@ def test_live_table_survives_a_new_checkpoint_and_compaction(spark):
     _append(spark, source, EDGE_MESSAGES)
     run("twice", "second")
     assert shown("twice")[0] == wanted(4)
+
+
+def test_keys_name_the_transaction_or_the_leg(spark):
+    work = fresh_folder(spark, "keyed")
+    source, sink = FolderTopics(f"{work}/in"), FolderTopics(f"{work}/out")
+    messages = [*EDGE_MESSAGES, '{"op":"utx","x":{"hash":"","out":[null,{"addr":"A","value":1},{}]}}', '{"op":"utx","x":{"inputs":[null,{}]}}']
+    _append(spark, source, messages, partition=3, first_offset=70)
+    run_fanout(spark, source, sink, f"{work}/checkpoints", CATCH_UP, keyed=True)
+
+    expected = {topic: [] for topic in FANOUT_TOPICS}
+    for offset, message in enumerate(messages, 70):
+        try:
+            message = json.loads(message)
+        except ValueError:
+            continue
+        if message["op"] == "utx":
+            key = message["x"].get("hash")
+            key = f"3-{offset}" if key is None else key
+            expected["Txs"].append(key)
+            for topic, side in (("TxsInputs", "inputs"), ("TxsOutputs", "out")):
+                expected[topic] += [f"{key}:{i}" for i in range(len(message["x"].get(side, [])))]
+    rows = published(spark, sink, FANOUT_TOPICS, ("key", "value")).collect()
+    assert {topic: sorted(r.key for r in rows if r.topic == topic) for topic in FANOUT_TOPICS} == {t: sorted(k) for t, k in expected.items()}
+
+    plain = FolderTopics(f"{work}/plain")
+    run_fanout(spark, source, plain, f"{work}/plain-checkpoints", CATCH_UP)
+    content = lambda rows: sorted((r.topic, json.dumps({k: v for k, v in json.loads(r.value).items() if k != "processed_at"})) for r in rows)
+    assert content(rows) == content(published(spark, plain, FANOUT_TOPICS).collect())
