@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from .plans import run_report
+from .plans import run_report, update_report
 from .sources import FolderTopics, KafkaTopics, Topics, archive_folder_lines, topic_folder
 from .streaming import await_all, run_fanout, start_archiver, start_live_series
 
@@ -65,6 +65,7 @@ def parser() -> argparse.ArgumentParser:
     rep.add_argument("--archive", required=True, help="archive root")
     rep.add_argument("--start", help="first arrival hour, YYYY-MM-DDTHH (UTC)")
     rep.add_argument("--end", help="arrival hour to stop before, YYYY-MM-DDTHH (UTC)")
+    rep.add_argument("--store", help="folder of totals kept between runs: count only new folders and publish what they change")
     live = job("live", "Keep the hourly activity and volume series live over the raw topic")
     live.add_argument("--table", required=True, help="folder of the series' updates")
     live.add_argument("--checkpoints", required=True)
@@ -84,7 +85,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         await_all([query])
     elif args.job == "report":
         lines = archive_folder_lines(spark, topic_folder(args.archive), _hour(args.start), _hour(args.end))
-        run_report(spark, lines, topics)
+        if args.store:
+            update_report(spark, lines, args.store, topics)
+        else:
+            run_report(spark, lines, topics)
     elif args.job == "live":
         query = start_live_series(spark, topics, args.table, args.checkpoints, trigger=_trigger(args))
         await_all([query])

@@ -5,7 +5,7 @@ from .audit import topic_audit
 from .components import connected_components
 from .decode import decode_records, decode_text, filter_unconfirmed, judge_text, message_view
 from .fees import fee_rates
-from .rankings import top_addresses, top_overall, top_per_window, top_transactions
+from .rankings import first_totals, rank_windows, top_addresses, top_overall, top_per_window, top_transactions
 from .series import activity, hourly_totals, series_from_totals, volume, windowed
 from .tracing import largest_spender, trace_funds
 from .transactions import (
@@ -27,6 +27,7 @@ __all__ = [
     "decode_text",
     "fee_rates",
     "filter_unconfirmed",
+    "first_totals",
     "hourly_totals",
     "judge_text",
     "largest_spender",
@@ -36,6 +37,7 @@ __all__ = [
     "message_view",
     "normalize_transactions",
     "processing_stamp",
+    "rank_windows",
     "series_from_totals",
     "top_addresses",
     "top_overall",

@@ -38,17 +38,22 @@ def top_per_window(
     """
     width = duration_micros(duration)
     timed = legs.where(has_window(F.col("timestamp"), width))
-    totals = timed.groupBy(*by, bucket_start(F.col("timestamp"), width).alias("_w"), key).agg(
+    totals = timed.groupBy(*by, bucket_start(F.col("timestamp"), width).alias("start"), key).agg(
         btc_total(F.col("value_sat")).alias("total")
     )
-    order = Window.partitionBy(*by, "_w").orderBy(F.desc_nulls_last("total"))
-    ranked = totals.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= F.lit(n))
-    out = ranked.select(*by, *bucket_bounds(F.col("_w"), width), key, "total", "rank")
+    out = rank_windows(totals, width, key, n, by)
     if sort:
         out = out.orderBy(*by, F.desc("window_start"), "rank", F.asc_nulls_last(key))
     return out
 
 
+def rank_windows(totals: DataFrame, width_micros: int, key: str = "address", n: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Ranks 1..n of each window from ``by..., start, key, total``, with ``start`` in microseconds."""
+    order = Window.partitionBy(*by, "start").orderBy(F.desc_nulls_last("total"))
+    ranked = totals.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= F.lit(n))
+    return ranked.select(*by, *bucket_bounds(F.col("start"), width_micros), key, "total", "rank")
+
+
 def top_overall(
     legs: DataFrame,
     key: str = "address",
@@ -63,6 +68,13 @@ def top_overall(
     time for all rows (or ``as_of``).  With ``by``, one list per ``by`` group.
     """
     totals = legs.groupBy(*by, key).agg(btc_total(F.col("value_sat")).alias("total"))
+    return first_totals(totals, key, n, as_of, by)
+
+
+def first_totals(
+    totals: DataFrame, key: str = "address", n: int = 10, as_of: dt.datetime | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The list of :func:`top_overall` from ``by..., key, total`` rows, one per key."""
     order = [F.desc_nulls_last("total"), F.asc_nulls_last(key)]
     if by:
         position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

@@ -36,6 +36,7 @@ from ..streaming import (
     start_live_series,
 )
 from ..workspace import fresh_folder
+from .incremental import update_report
 from .ledger import LEDGER, build_ledger
 from .report import REPORT_TOPICS, archive_transactions, run_report
 
@@ -45,6 +46,9 @@ CATCH_UP = {"availableNow": True}
 RANGE_START = dt.datetime(2025, 5, 10, 0)
 RANGE_END = dt.datetime(2025, 5, 11, 0)
 
+# Arrival hour from which the archive counts as new to a stored report.
+SPLIT = dt.datetime(2025, 5, 22)
+
 # Columns of the published rows, for reading their JSON messages back.
 HEADER_COLUMNS = T.StructType(
     [
@@ -234,6 +238,15 @@ def batch_report_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_report(spark, data_dir, RANGE_START, RANGE_END)
 
 
+def report_incremental(spark: SparkSession, data_dir: str, split: dt.datetime = SPLIT) -> DataFrame:
+    """Report on the folders before ``split``, then update the report from the later ones; returns the update's messages."""
+    work = fresh_folder(spark, "report_incremental")
+    for start, end in ((None, split), (split, None)):
+        out = FolderTopics(root=f"{work}/topics-{'first' if start is None else 'update'}")
+        update_report(spark, archive_lines_of(spark, data_dir, start, end), f"{work}/store", out)
+    return published(spark, out, REPORT_TOPICS)
+
+
 def _staged_transactions(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """The archived transactions, written once for jobs that read them several times."""
     archived_transactions(spark, data_dir).write.parquet(f"{work}/transactions")

@@ -12,19 +12,21 @@ result; each run republishes the full history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import DAY_MICROS, bucket_bounds, bucket_start, exact_sum, to_btc, to_messages
 from ..operators import (
     activity,
     filter_unconfirmed,
+    first_totals,
     hourly_totals,
     legs,
     normalize_transactions,
-    processing_stamp,
+    rank_windows,
     series_from_totals,
     top_addresses,
     top_per_window,
@@ -57,9 +59,9 @@ REPORT_TOPICS = (
 )
 
 
-def archive_transactions(lines: DataFrame) -> DataFrame:
-    """Normalised unconfirmed transactions of ``date, hour, line`` archive rows."""
-    return normalize_transactions(filter_unconfirmed(scan_archive(lines)))
+def archive_transactions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Normalised unconfirmed transactions of ``date, hour, line`` archive rows; ``keep`` may name the first two."""
+    return normalize_transactions(filter_unconfirmed(scan_archive(lines)), keep)
 
 
 def report_results(
@@ -99,6 +101,62 @@ def _materialize(df: DataFrame, work: str | None, name: str, partition: str | No
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def day_totals(transactions: DataFrame) -> DataFrame:
+    """``side, start, address, sat``: exact amounts per leg side, UTC day and address.
+
+    ``start`` is the day in microseconds, null for untimed legs.  Both sides are
+    exploded in one pass.
+    """
+
+    def tagged(side: str):
+        return F.transform(
+            F.coalesce(side, F.array()), lambda leg: F.struct(F.lit(side).alias("side"), leg.alias("leg"))
+        )
+
+    both = transactions.select(
+        "timestamp", F.explode(F.concat(tagged("inputs"), tagged("outputs"))).alias("_l")
+    )
+    return both.groupBy(
+        F.col("_l.side").alias("side"),
+        bucket_start(F.col("timestamp"), DAY_MICROS).alias("start"),
+        F.col("_l.leg.address").alias("address"),
+    ).agg(exact_sum(F.col("_l.leg.value_sat")).alias("sat"))
+
+
+def hash_totals(totals: DataFrame) -> DataFrame:
+    """``hash, sat``: exact output amounts per transaction hash, from per-transaction totals."""
+    return totals.where(F.col("out_n") > 0).groupBy("hash").agg(F.sum("out_sat").alias("sat"))
+
+
+def results_of_totals(
+    hourly: DataFrame, days: DataFrame, hashes: DataFrame, as_of: dt.datetime | None = None, listed: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The eight results from hourly totals, :func:`day_totals` and :func:`hash_totals`.
+
+    With ``listed`` (side, start), only those days have daily lists.
+    """
+    timed = days.where("start IS NOT NULL")
+    if listed is not None:
+        timed = timed.join(listed, ["side", "start"], "left_semi")
+    daily = rank_windows(timed.withColumn("total", to_btc(F.col("sat"))), DAY_MICROS, by=("side",))
+    overall = days.groupBy("side", "address").agg(to_btc(F.sum("sat")).alias("total"))
+    first = first_totals(overall, as_of=as_of, by=("side",))
+
+    def of_side(df: DataFrame, side: str) -> DataFrame:
+        return df.where(F.col("side") == side).drop("side")
+
+    return {
+        ACTIVITY_HOURLY_TOPIC: series_from_totals(hourly, "activity"),
+        VOLUME_HOURLY_IN_TOPIC: series_from_totals(hourly, "inputs"),
+        VOLUME_HOURLY_OUT_TOPIC: series_from_totals(hourly, "outputs"),
+        TOP_DAILY_IN_TOPIC: of_side(daily, "inputs"),
+        TOP_DAILY_OUT_TOPIC: of_side(daily, "outputs"),
+        TOP_ALL_IN_TOPIC: of_side(first, "inputs"),
+        TOP_ALL_OUT_TOPIC: of_side(first, "outputs"),
+        TOP_TX_TOPIC: first_totals(hashes.select("hash", to_btc(F.col("sat")).alias("total")), "hash", as_of=as_of),
+    }
+
+
 def fused_results(
     transactions: DataFrame, as_of: dt.datetime | None = None, work: str | None = None
 ) -> dict[str, DataFrame]:
@@ -116,71 +174,16 @@ def fused_results(
     * The three hourly series come from one aggregation of per-transaction
       totals, so no leg is exploded for them; a side's series keeps the
       windows that hold at least one of its legs.
-    * Both leg sides are exploded once into ``(side, day, address)`` totals
-      (untimed legs under a null day).  That single aggregation feeds the
-      daily leaderboards (timed days, dense rank per side and day, limited
-      per task before the shuffle) and the all-time lists (summed again per
-      side and address, first ten per side).
+    * Both leg sides are exploded once into ``(side, day, address)`` totals.
+      They feed the daily leaderboards (timed days, limited per task before
+      the shuffle) and the all-time lists (summed again per side and address).
     * The transaction list sums per-transaction output totals by hash.
     """
     shared_root(transactions.sparkSession)
-    stamp = processing_stamp(as_of)
     totals = transaction_totals(transactions)
-
     hourly = _materialize(hourly_totals(totals, "1 hour"), work, "hourly")
-    results = {
-        ACTIVITY_HOURLY_TOPIC: series_from_totals(hourly, "activity"),
-        VOLUME_HOURLY_IN_TOPIC: series_from_totals(hourly, "inputs"),
-        VOLUME_HOURLY_OUT_TOPIC: series_from_totals(hourly, "outputs"),
-    }
-
-    def tagged(side: str):
-        return F.transform(
-            F.coalesce(side, F.array()), lambda leg: F.struct(F.lit(side).alias("side"), leg.alias("leg"))
-        )
-
-    both = transactions.select(
-        "timestamp", F.explode(F.concat(tagged("inputs"), tagged("outputs"))).alias("_l")
-    )
-    day_totals = _materialize(
-        both.groupBy(
-            F.col("_l.side").alias("side"),
-            bucket_start(F.col("timestamp"), DAY_MICROS).alias("day"),
-            F.col("_l.leg.address").alias("address"),
-        ).agg(exact_sum(F.col("_l.leg.value_sat")).alias("sat")),
-        work,
-        "day_totals",
-        partition="side",
-    )
-
-    per_day = Window.partitionBy("side", "day").orderBy(F.desc_nulls_last("total"))
-    daily = (
-        day_totals.where(F.col("day").isNotNull())
-        .withColumn("total", to_btc(F.col("sat")))
-        .withColumn("rank", F.dense_rank().over(per_day))
-        .where(F.col("rank") <= F.lit(10))
-        .select("side", *bucket_bounds(F.col("day"), DAY_MICROS), "address", "total", "rank")
-    )
-    for side, topic in (("inputs", TOP_DAILY_IN_TOPIC), ("outputs", TOP_DAILY_OUT_TOPIC)):
-        results[topic] = daily.where(F.col("side") == side).drop("side")
-
-    overall = day_totals.groupBy("side", "address").agg(to_btc(F.sum("sat")).alias("total"))
-    order = Window.partitionBy("side").orderBy(F.desc_nulls_last("total"), F.asc_nulls_last("address"))
-    ranked = overall.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= F.lit(10))
-    for side, topic in (("inputs", TOP_ALL_IN_TOPIC), ("outputs", TOP_ALL_OUT_TOPIC)):
-        results[topic] = ranked.where(F.col("side") == side).select(
-            "address", "total", stamp.alias("processed_at")
-        )
-
-    by_hash = (
-        totals.where(F.col("out_n") > 0)
-        .groupBy("hash")
-        .agg(to_btc(F.sum("out_sat")).alias("total"))
-        .orderBy(F.desc_nulls_last("total"), F.asc_nulls_last("hash"))
-        .limit(10)
-    )
-    results[TOP_TX_TOPIC] = by_hash.select("hash", "total", stamp.alias("processed_at"))
-    return {topic: results[topic] for topic in REPORT_TOPICS}
+    days = _materialize(day_totals(transactions), work, "day_totals", partition="side")
+    return results_of_totals(hourly, days, hash_totals(totals), as_of)
 
 
 def _places(result: DataFrame) -> list[Column]:
