@@ -16,21 +16,21 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import accumulate, chain
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .arrow_text import add_columns
+from .arrow_text import add_columns, text_slices, utf8
 
 MARK = "▁"
-#: Characters of text whose distinct words are sorted together.
-SLICE_CHARS = 4 << 20
-#: Words and piece pairs remembered by a task; beyond it, it starts afresh.
-REMEMBERED = 300_000
+#: Words and piece pairs that a worker process remembers; beyond it, it starts afresh.
+REMEMBERED = 500_000
+#: Bytes of text whose distinct words are sorted together: the more, the longer the beginnings they share.
+SLICE_BYTES = 4 << 20
 
 
 class PieceModel:
@@ -48,6 +48,12 @@ class PieceModel:
     def __reduce__(self):
         return PieceModel, (self.data,)
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, PieceModel) and self.data == other.data
+
+    def __hash__(self) -> int:
+        return hash(self.data)
+
     @cached_property
     def library(self):
         """The library's own processor; used to normalise text."""
@@ -101,56 +107,71 @@ class WordEncoder:
     def __init__(self, model: PieceModel):
         self.model = model
         self.longest = max(map(len, model.scores))
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.unknown = min(model.scores.values()) - 10
         line = "" if any("\n" in piece for piece in model.scores) else "\n"
         self.words = re.compile(f"{MARK}*[^{MARK}{line}]+|{MARK}+" + "|\n" * bool(line))
 
-    def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of each distinct word."""
-        step = self._merged if self.model.merges else self._scored
-        ids, before, states, out = self.model.ids, "", [("", 0.0)], {}
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each of the distinct words with its ids, in the order of the trie."""
+        extend = self._merged if self.model.merges else self._scored
+        get, before = self.model.ids.get, ""
+        # Per position of the word: where its last piece starts, and the state there.
+        starts, states = [0], [None if self.model.merges else 0.0]
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
-            del states[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(step(word, end, states))
+            shared = 0
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                shared += 1
+            del starts[shared + 1 :], states[shared + 1 :]
+            extend(word, starts, states)
             pieces, end = [], len(word)
             while end:
-                piece = states[end][0]
-                pieces.append(piece)
-                end -= len(piece)
+                start = starts[end]
+                pieces.append(word[start:end])
+                end = start
             pieces.reverse()
-            try:
-                out[word] = tuple([ids[piece] for piece in pieces])
-            except KeyError:
-                out[word] = tuple(self._with_unknown(pieces))
+            ids = [get(piece) for piece in pieces]
+            yield word, list(self._with_unknown(pieces)) if None in ids else ids
             before = word
-        return out
 
-    def _scored(self, word: str, end: int, states: list) -> tuple[str, float]:
+    def _scored(self, word: str, starts: list[int], states: list[float]) -> None:
+        """Adds the best-scoring path to each further position."""
         scores = self.model.scores
-        best = (word[end - 1], states[end - 1][1] + scores.get(word[end - 1], self.unknown))
-        for start in range(max(0, end - self.longest), end - 1):
-            score = scores.get(word[start:end])
-            if score is not None and score + states[start][1] > best[1]:
-                best = (word[start:end], score + states[start][1])
-        return best
-
-    def _merged(self, word: str, end: int, states: list) -> tuple[str, float]:
-        scores, apart = self.model.scores, self.apart
-        for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-            piece = word[start:end]
-            if piece in scores or start == end - 1:
-                pair = (states[start][0], piece)
+        for end in range(len(starts), len(word) + 1):
+            first, best = end - 1, states[end - 1] + scores.get(word[end - 1], self.unknown)
+            for start in range(max(0, end - self.longest), end - 1):
+                score = scores.get(word[start:end])
+                if score is not None and score + states[start] > best:
+                    first, best = start, score + states[start]
+            starts.append(first)
+            states.append(best)
+
+    def _merged(self, word: str, starts: list[int], states: list[int | None]) -> None:
+        """Adds the last piece at each further position; its state is its id, or a negative number for an unknown character."""
+        get, apart, longest = self.model.ids.get, self.apart, self.longest
+        for end in range(len(starts), len(word) + 1):
+            for start in range(end - 1, max(-1, end - 1 - longest), -1):
+                piece = get(word[start:end])
+                if piece is None:
+                    if start < end - 1:
+                        continue
+                    piece = -1 - ord(word[start])
+                left = states[start]
+                pair = piece if left is None else (left + (1 << 22) << 24) + piece
                 stays = apart.get(pair)
                 if stays is None:
                     if len(apart) > REMEMBERED:
                         apart.clear()
-                    stays = apart[pair] = self._merge(pair[0] + piece) == [p for p in pair if p]
+                    two = word[starts[start] : start], word[start:end]
+                    stays = apart[pair] = self._merge(two[0] + two[1]) == [p for p in two if p]
                 if stays:
-                    return piece, 0.0
-        raise ValueError(f"the model's merges give no encoding of {word[:end]!r}")
+                    starts.append(start)
+                    states.append(piece)
+                    break
+            else:
+                raise ValueError(f"the model's merges give no encoding of {word[:end]!r}")
 
     def _merge(self, text: str) -> list[str]:
         """Joins the neighbours with the best joint score, the first of equals, until none are left."""
@@ -176,6 +197,62 @@ class WordEncoder:
             after_unknown = known is None
 
 
+class TextEncoder:
+    """Ids of whole texts. Each distinct word is encoded once and its ids are kept in flat arrays."""
+
+    def __init__(self, model: PieceModel):
+        self.model, self.encoder = model, WordEncoder(model)
+        self.lines = not any("\n" in piece for piece in model.scores)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = array("i"), array("q", [0])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids start (and the last one's end)."""
+        words, first = self.split(pa.array(self.model.library.normalize(texts), pa.large_string()))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.places]
+        if len(self.places) + len(new) > REMEMBERED:
+            self._forget()
+            new = distinct
+        for word, ids in self.encoder.encode(new):
+            self.places[word] = len(self.places)
+            self.ids.extend(ids)
+            self.ends.append(len(self.ids))
+        at = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        ends = np.frombuffer(self.ends, np.int64)
+        starts, sizes = (x[at][coded.indices.to_numpy()] if len(at) else at for x in (ends[:-1], np.diff(ends)))
+        until = np.append(0, np.cumsum(sizes))
+        ids = np.frombuffer(self.ids, np.int32)[np.repeat(starts - until[:-1], sizes) + np.arange(until[-1])] if until[-1] else np.zeros(0, np.int32)
+        del ends  # or the array could not grow
+        return ids, until[first]
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All marked words in a row, and the number of words before each text (and all of them)."""
+        data, offsets = utf8(texts)
+        mark = np.zeros(len(data) + 3, bool)
+        mark[3:-2] = (data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81)  # three bytes to the right
+        after_mark, mark = mark[: len(data)], mark[3:]
+        line = (data == 10) & self.lines
+        leads = np.zeros(len(data) + 1, bool)  # the first bytes of texts, and the end
+        leads[offsets] = True
+        after_line = np.append(False, line[:-1])[: len(data)]
+        # A word starts with the first of its marks, with a line end, or with whatever follows one.
+        start = leads[:-1] | line | after_line | mark & ~after_mark
+        starts = np.append(np.flatnonzero(start), len(data))
+        buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+        return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers), np.searchsorted(starts, offsets)
+
+
+@lru_cache(1)
+def _text_encoder(model: PieceModel) -> TextEncoder:
+    """The encoder of a worker process, which keeps its words from task to task."""
+    return TextEncoder(model)
+
+
 def encode(docs: DataFrame, model: PieceModel, text_column: str = "text", ids_column: str = "token_ids", without: tuple[str, ...] = ()) -> DataFrame:
     """`docs` with the SentencePiece ids of the text, as array<int>.
 
@@ -184,17 +261,11 @@ def encode(docs: DataFrame, model: PieceModel, text_column: str = "text", ids_co
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
-        encoder, known = WordEncoder(model), {}
-        for rows in _slices(batches, text_column):
-            texts = rows.column(text_column).to_pylist()
-            split = [encoder.words.findall(t) for t in model.library.normalize([t or "" for t in texts])]
-            new = set(chain.from_iterable(split)).difference(known)
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = set(chain.from_iterable(split))
-            known.update(encoder.encode(new))
-            of_words = [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
-            yield rows, {ids_column: _lists(of_words, [t is None for t in texts])}
+        encoder = _text_encoder(model)
+        for rows, _, _ in text_slices(batches, text_column, SLICE_BYTES):
+            texts = rows.column(text_column)
+            ids, ends = encoder.encode(texts.fill_null("").to_pylist())
+            yield rows, {ids_column: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids), mask=texts.is_null())}
 
     return add_columns(docs, f"`{ids_column}` array<int>", run, without)
 
@@ -207,29 +278,19 @@ def decode(docs: DataFrame, model: PieceModel, ids_column: str = "token_ids", te
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
-        contents = np.array(model.contents, dtype=object)
+        # A text's first piece has no space in front; such pieces follow the others.
+        contents = pa.array([*model.contents, *(c.removeprefix(b" ") for c in model.contents)], pa.large_binary())
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                ids = rows.column(ids_column)
-                spelled = contents[ids.flatten().to_numpy(zero_copy_only=False)].tolist()
-                texts, at = [], 0
-                for length in ids.value_lengths().to_pylist():
-                    text = None if length is None else b"".join(spelled[at : at + length]).decode("utf-8", "replace")
-                    texts.append(text and text.removeprefix(" "))
-                    at += length or 0
+                lists = rows.column(ids_column)
+                ids, sizes = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy()
+                ends = np.append(0, np.cumsum(sizes))
+                ids = ids.astype(np.int64)
+                ids[ends[:-1][sizes > 0]] += len(model.contents)
+                data, offsets = utf8(contents.take(pa.array(ids)))
+                spelled = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets[ends]), pa.py_buffer(np.ascontiguousarray(data))])
+                texts = [text.decode("utf-8", "replace") if known else None for text, known in zip(spelled.to_pylist(), lists.is_valid().to_pylist())]
                 yield rows, {text_column: pa.array(texts, pa.string())}
 
     return add_columns(docs, f"`{text_column}` string", run)
-
-
-def _slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    from .arrow_text import text_slices
-
-    return (rows for rows, _, _ in text_slices(batches, column, SLICE_CHARS))
-
-
-def _lists(values: list[list[int]], missing: list[bool]) -> pa.Array:
-    ends = list(accumulate(map(len, values), initial=0))
-    flat = np.fromiter(chain.from_iterable(values), np.int32, ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=pa.array(missing))

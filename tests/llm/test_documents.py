@@ -123,7 +123,7 @@ def test_unigram_model_takes_the_best_path():
     for _ in range(200):
         text = "".join(draw.choice("aabb c") for _ in range(draw.randint(1, 12))).strip()
         words = encoder.words.findall(model.library.normalize(text))
-        known = encoder.encode(set(words))
+        known = dict(encoder.encode(set(words)))
         assert [i for w in words for i in known[w]] == model.library.encode(text), text
 
 
