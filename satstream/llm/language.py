@@ -23,6 +23,8 @@ from .arrow_text import add_columns, text_slices
 
 #: Bytes compressed at once. Short blocks depend on the dictionary, not on what the text has said before.
 BLOCK_BYTES = 4096
+#: How often a short text is measured if languages come out alike.
+TURNS = 16
 #: ASCII bytes other than letters become spaces.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 NO_LANGUAGE = "und"
@@ -77,7 +79,13 @@ def identify_language(docs: DataFrame, languages: dict[str, bytes], text_column:
             if not text or not names or not any(map(str.isalpha, text)):
                 return NO_LANGUAGE, 0.0
             data = _letters(text)
-            blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
+            name, score = compare([data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)])
+            if score < least_margin and len(data) <= BLOCK_BYTES:
+                # A few words differ by a byte or none. Turned, they are measured several times.
+                name, score = compare([data[i:] + data[:i] for i in range(0, len(data), max(2, len(data) // TURNS // 2 * 2))])
+            return name, score
+
+        def compare(blocks: list[bytes]) -> tuple[str, float]:
             sizes = sorted((sum(len(c.compress(block)) for block in blocks), name) for c, name in zip(compressors, names))
             return sizes[0][1], 1 - sizes[0][0] / max(1, sizes[1][0]) if len(sizes) > 1 else 1.0
 
