@@ -5,8 +5,8 @@ small; the means of the parts are the centres of the posting lists, so dense
 regions have more lists and lists are about equally long. A vector near the
 border of several lists is in all of them. Centres are found through a graph
 that every task holds in memory: each centre knows near ones and some far ones,
-and a search walks from centre to centre. A query reads its nearest list and
-those whose centre is not much farther.
+and a search walks from centre to centre. A query reads its nearest lists and
+further ones whose centre is not much farther than the nearest.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from pyspark.sql.types import LongType
 
 from .components import sorted_groups
 
-#: Vectors of the sample at most, and of a part that is not split further.
-SAMPLE, PART = 40_000, 20
+#: Vectors of the sample: a hundred times the square root of all, within these bounds.
+SAMPLE, LARGEST_SAMPLE = 40_000, 200_000
+#: Vectors of a part that is not split further.
+PART = 20
 #: Lists a vector is in at most, and how much farther than the nearest centre they may be.
 COPIES, BORDER = 6, 1.2
-#: Lists a query reads at most, and how much farther than the nearest centre they may be.
-READS, REACH = 200, 1.6
+#: Lists a query reads in any case, lists it reads at most, and how much farther than the nearest centre those
+#: in between may be. The first number matters in small dense groups, whose members have their next neighbours far away.
+LEAST_READS, READS, REACH = 64, 200, 1.6
 #: A posting list is dealt to tasks in blocks of about so many vectors.
 BLOCK = 4096
 
@@ -73,7 +76,9 @@ class Centres:
             at = found[rows, order]
             visited[rows, at] = True
             new = self.near[at].reshape(len(vectors), -1)
+            new.sort(axis=1)  # two of the four may know the same centre, which counts once
             fresh = ~seen[rows, new]
+            fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
             seen[rows, new] = True
             steps = np.where(fresh, np.sqrt(((vectors[:, None] - self.points[new]) ** 2).sum(axis=2)), np.inf)
             found, far = np.concatenate((found, new), 1), np.concatenate((far, steps), 1)
@@ -141,8 +146,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     asking = rows.where("asks").select("same").distinct()
     points = distinct.join(asking.withColumn("asks", F.lit(True)), "same", "left").select(F.col("ids")[0].alias("point"), "vector", "ids", F.coalesce("asks", F.lit(False)).alias("asks"))
 
-    sample = distinct.select("vector", F.xxhash64("same").alias("order")).orderBy("order").limit(SAMPLE).select("vector").toArrow()
-    centres = Centres.learn(np.array(sample.column("vector").to_pylist(), np.float64))
+    size = min(LARGEST_SAMPLE, max(SAMPLE, int(100 * distinct.count() ** 0.5)))
+    sample = distinct.select(F.col("vector").cast("array<float>").alias("vector"), F.xxhash64("same").alias("order")).orderBy("order").limit(size).select("vector").toArrow()
+    centres = Centres.learn(_matrix(sample.column("vector").combine_chunks()))
     found = _search(points, centres, k)
     closest = Window.partitionBy("query").orderBy("score", "point")
     found = found.distinct().withColumn("n", F.row_number().over(closest)).where(F.col("n") <= k + 1)
@@ -165,9 +171,9 @@ def _search(points: DataFrame, centres: Centres, k: int) -> DataFrame:
                 rows = batch.slice(start, 256)
                 vectors = _matrix(rows.column("vector")).astype(np.float32)
                 asking = np.flatnonzero(rows.column("asks").to_pylist())
-                for of, role, most, reach in ((np.arange(len(vectors)), False, COPIES, BORDER), (asking, True, READS, REACH)):
+                for of, role, least, most, reach in ((np.arange(len(vectors)), False, 1, COPIES, BORDER), (asking, True, LEAST_READS, READS, REACH)):
                     lists, far = centres.search(vectors[of], most)
-                    row, column = np.nonzero(far <= reach * np.maximum(far[:, :1], centres.radius))
+                    row, column = np.nonzero((far <= reach * np.maximum(far[:, :1], centres.radius)) | (np.arange(far.shape[1]) < least))
                     lists, row = lists[row, column], of[row]
                     yield pa.RecordBatch.from_arrays([pa.array(lists), pa.array(np.full(len(row), role)), rows.column("point").take(pa.array(row)), rows.column("vector").take(pa.array(row))], names=["list", "asks", "point", "vector"])
 

@@ -3,6 +3,9 @@
 import math
 import random
 
+import numpy as np
+import pytest
+
 from satstream.llm import neighbours, page_text
 
 
@@ -65,3 +68,21 @@ def test_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in neighbours.nearest(vectors, vectors["vec_id"] == 0).collect()] == [(0, 1, 1, math.sqrt(5))]
     assert neighbours.nearest(vectors.where("vec_id > 5"), vectors["vec_id"] == 0).count() == 0
+
+
+@pytest.mark.parametrize("size", [8, 10])
+def test_neighbours_beyond_a_small_group(spark, size):
+    chance = np.random.default_rng(size)
+    points = np.repeat(chance.standard_normal((3000 // size, 16)), size, axis=0)
+    points = points + 0.02 * chance.standard_normal(points.shape)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(vectors, vectors["vec_id"] % 10 == 0).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    hits = 0
+    for query, near in found.items():
+        far = ((points - points[query]) ** 2).sum(axis=1)
+        far[query] = np.inf
+        hits += len(set(near) & set(np.argsort(far)[:10].tolist()))
+        assert len(near) == 10
+    assert len(found) == len(range(0, len(points), 10)) and hits >= 9 * len(found)
