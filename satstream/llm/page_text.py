@@ -1,20 +1,21 @@
 """Extract the main text of web pages by tag-path ratios.
 
-A page is read as text blocks, each with the path of tags above it. Blocks of
-one path look alike, so their text length and punctuation are taken together,
-as means per block. Each path is smoothed with the paths beside it under the
-same parent, length and punctuation are fused into one figure, and paths that
-stay far below the best one are dropped. Lists, tables and captions are short, so
-they go with the paragraphs beside them: what lies in the same element as a
-kept paragraph is kept, unless it is nothing but links. Elements that say what they are
-(menus, forms, adverts, comments) never take part, and where a page marks its
-article, all the rest of the article is kept and nothing else.
+A page is read as text blocks, each with the path of tags above it, their classes
+and ids included. Blocks of one path look alike, so their text length and punctuation
+are taken together, as means per block. Each path is smoothed with the paths beside it
+under the same parent, length and punctuation are fused into one figure, and paths
+far below the best one are dropped. Elements that say they are no article (menus, adverts,
+comments), and all outside an article that is marked, count for a small part of their figure.
+
+Lists, tables and captions are short, so they go with the paragraphs beside them: what lies
+in the same element as a kept paragraph is kept, unless it is nothing but links or
+says it is no article. Only elements that are never text, such as scripts and forms, take no part.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -26,8 +27,11 @@ from .arrow_text import add_columns, text_slices
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset("applet aside audio button canvas dialog embed footer form frame frameset head iframe map math menu nav noscript object script select style svg template textarea title video".split())
+NEVER_TEXT = frozenset("applet audio button canvas dialog embed form frame frameset head iframe map math noscript object script select style svg template textarea title video".split())
+NO_ARTICLE = frozenset("aside footer menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that share another one with the rest of their text.
+PARTS = HEADINGS | {"p"}
 #: An open element of the first kind ends when one of the second begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: Names, as a class, id or role, of what is not the article.
@@ -40,28 +44,43 @@ ASIDE = re.compile(
 )
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 #: Share of the best path's figure that a path needs.
-THRESHOLD = 0.1
+THRESHOLD = 0.7
+#: What the figure of a path counts for that says it is no article.
+FAINT = 0.01
+
+
+class _Element(NamedTuple):
+    """An open element, with what it takes over from those above it."""
+
+    tag: str
+    number: int
+    path: int
+    dropped: bool = False
+    faint: bool = False
+    heading: bool = False
+    header: bool = False
+    article: bool = False
 
 
 class _Block(NamedTuple):
-    path: tuple[str, ...]
-    #: The elements of the path, numbered over the page.
-    elements: tuple[int, ...]
-    heading: bool
-    in_article: bool
+    within: _Element
     only_links: bool
     text: str
 
 
-class _Blocks(HTMLParser):
-    """Reads a page as `blocks`."""
+class _Page(HTMLParser):
+    """Reads a page as `blocks`. Time and memory grow with its length, however deep its elements are nested."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
-        self.open: list[tuple[str, bool, int]] = []  # block elements, whether they are dropped, and their numbers
+        self.open = [_Element("", 0, 0)]
+        self.count: Counter[str] = Counter()
+        self.above = [0]  # the element above each element
+        self.paths: dict[tuple[int, str], int] = {}
+        self.path_above = [0]
         self.text: list[str] = []
-        self.elements, self.in_link, self.only_links = 0, False, True
+        self.in_link, self.only_links = False, True
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
@@ -71,10 +90,20 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
             return
         self._end_block()
-        if self.open and (self.open[-1][0] == "p" or tag in ENDS.get(self.open[-1][0], ())):
-            self.open.pop()
-        self.elements += 1
-        self.open.append((tag, (bool(self.open) and self.open[-1][1]) or self._is_aside(tag, dict(attrs)), self.elements))
+        if self.open[-1].tag == "p" or tag in ENDS.get(self.open[-1].tag, ()):
+            self.count[self.open.pop().tag] -= 1
+        above, attrs = self.open[-1], dict(attrs)
+        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
+        path = self.paths.setdefault((above.path, f"{tag} {names}"), len(self.path_above))
+        if path == len(self.path_above):
+            self.path_above.append(above.path)
+        never = tag in NEVER_TEXT or "hidden" in attrs or attrs.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attrs.get("style") or "")
+        self.open.append(_Element(
+            tag, len(self.above), path, above.dropped or bool(never), above.faint or self._is_faint(tag, names, above.article),
+            above.heading or tag in HEADINGS, above.header or tag == "header", above.article or tag == "article",
+        ))
+        self.above.append(above.number)
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.text.append("" if tag in INLINE else " ")
@@ -84,12 +113,14 @@ class _Blocks(HTMLParser):
             self.in_link &= tag != "a"
             return
         self._end_block()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            del self.open[at:]
+        while self.count[tag]:
+            closed = self.open.pop().tag
+            self.count[closed] -= 1
+            if closed == tag:
+                break
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if not self.open[-1].dropped:
             self.text.append(data)
             self.only_links &= self.in_link or data.isspace()
 
@@ -97,61 +128,63 @@ class _Blocks(HTMLParser):
         super().close()
         self._end_block()
 
-    def _is_aside(self, tag: str, attrs: dict) -> bool:
-        if tag in DROPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attrs.get("style") or ""):
-            return True
-        if tag in ("html", "body", "main") or tag == "article" and not self._within("article"):
+    def _is_faint(self, tag: str, names: str, in_article: bool) -> bool:
+        if tag in ("html", "body", "main") or tag == "article" and not in_article:
             return False
         if tag == "header":
-            return not self._within("article")
-        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).split()
-        return any(ASIDE.fullmatch(name) for name in names)
-
-    def _within(self, tag: str) -> bool:
-        return any(name == tag for name, _, _ in self.open)
+            return not in_article
+        return tag in NO_ARTICLE or any(ASIDE.fullmatch(name) for name in names.split())
 
     def _end_block(self):
         text = " ".join("".join(self.text).split())
-        only_links, self.only_links = self.only_links, True
+        within, only_links, self.only_links = self.open[-1], self.only_links, True
         self.text.clear()
-        if text:
-            path = tuple(name for name, _, _ in self.open)
-            heading = bool(HEADINGS.intersection(path))
-            if heading or "header" not in path:
-                self.blocks.append(_Block(path, tuple(number for _, _, number in self.open), heading, "article" in path, only_links, text))
+        if text and (within.heading or within.faint or not within.header):
+            self.blocks.append(_Block(within, only_links, text))
 
 
-def main_text(html: str | None) -> str:
+def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     """The main text of a page; blocks are joined by one space."""
     if not html:
         return ""
-    page = _Blocks()
+    if html.count("<") > 2 * html.count(">") + 100:
+        # Mostly tags that never end; each would be searched up to the end of the page.
+        html = re.sub(r"<(?=[^<>]*(?:<|$))", "&lt;", html)
+    page = _Page()
     page.feed(html)
     page.close()
-    blocks = [b for b in page.blocks if b.in_article] or page.blocks
+    blocks = page.blocks
+    marked = any(b.within.article and not b.within.faint for b in blocks)
     by_path, by_parent = defaultdict(lambda: [0, 0, 0]), defaultdict(lambda: [0, 0, 0])
     for block in blocks:
-        for sums in (by_path[block.path], by_parent[block.path[:-1]]):
+        for sums in (by_path[block.within.path], by_parent[page.path_above[block.within.path]]):
             sums[0] += 1
             sums[1] += len(block.text)
             sums[2] += len(PUNCTUATION.findall(block.text))
 
-    def figure(path: tuple[str, ...]) -> float:
-        own, beside = by_path[path], by_parent[path[:-1]]
+    def figure(element: _Element) -> float:
+        own, beside = by_path[element.path], by_parent[page.path_above[element.path]]
         length, marks = ((own[k] / own[0] + beside[k] / beside[0]) / 2 for k in (1, 2))
-        return (length * (1 + marks)) ** 0.5
+        return (length * (1 + marks)) ** 0.5 * (FAINT if faint(element) else 1)
+
+    def faint(element: _Element) -> bool:
+        return element.faint or marked and not element.article
 
-    figures = {path: figure(path) for path in by_path}
-    least = THRESHOLD * max(figures.values(), default=0)
-    around = {b.elements[-2 if b.path[-1] == "p" and len(b.path) > 1 else -1] for b in blocks if b.path and figures[b.path] >= least}
+    figures = {path: figure(element) for path, element in {b.within.path: b.within for b in blocks}.items()}
+    least = threshold * max(figures.values(), default=0)
+    # Elements that hold a kept paragraph or heading, and all within them; those above have smaller numbers.
+    around = {page.above[b.within.number] if b.within.tag in PARTS else b.within.number for b in blocks if figures[b.within.path] >= least} - {0}
+    beside = [False] * len(page.above)
+    for number in range(1, len(beside)):
+        beside[number] = number in around or beside[page.above[number]]
 
     def belongs(block: _Block) -> bool:
-        return block.in_article or not block.only_links and not around.isdisjoint(block.elements)
+        return not faint(block.within) and beside[block.within.number] and (block.within.article or not block.only_links)
 
     kept, next_kept = [], False
     for block in reversed(blocks):
         # A heading goes with what it heads.
-        next_kept = figures[block.path] >= least or (next_kept if block.heading else belongs(block))
+        next_kept = figures[block.within.path] >= least or (next_kept and not faint(block.within) if block.within.heading else belongs(block))
         if next_kept:
             kept.append(block.text)
     return " ".join(reversed(kept))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -86,3 +87,29 @@ def test_neighbours_beyond_a_small_group(spark, size):
         hits += len(set(near) & set(np.argsort(far)[:10].tolist()))
         assert len(near) == 10
     assert len(found) == len(range(0, len(points), 10)) and hits >= 9 * len(found)
+
+
+def made_up_page(name, tag="div"):
+    """A page whose elements have no telling tags; `name` makes their class names."""
+    paragraph = "<p>The boat left the harbour early, before the wind rose. Nobody saw it go, and nobody asked.</p>"
+    part = lambda what, text: f'<{tag} class="{name(what)}">{text}</{tag}>'
+    return "<body>" + part("menu", "<a href='/'>Home</a> <a href='/b'>Blog</a>") + part("ad", "Buy now") + part("story", paragraph * 5) + part("footer", "All rights reserved") + "</body>"
+
+
+def test_figures_decide_where_names_say_nothing():
+    story = " ".join(["The boat left the harbour early, before the wind rose. Nobody saw it go, and nobody asked."] * 5)
+    scrambled = made_up_page(lambda what: "x" + str(len(what)))
+    assert page_text.main_text(scrambled) == page_text.main_text(made_up_page(str)) == story
+    everything = page_text.main_text(scrambled, threshold=0)
+    assert everything == f"Home Blog Buy now {story} All rights reserved"
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<p><b>x</p></div>", "<div>x</span></i></section>"])
+def test_time_grows_with_the_length_of_a_broken_page(piece):
+    def seconds(count):
+        start = time.process_time()
+        page_text.main_text(piece * count)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(32000) < 20 * max(seconds(4000), 0.02)  # eight times the length; squares would give 64
