@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators import connected_components
 from ..workspace import fresh_folder
-from .components import connected_components
 
 BLOCKS = 4
 #: Coordinates of a block that its grid divides. More would send vectors to more cells than they spare comparisons.

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..operators import connected_components
 from ..workspace import fresh_folder
 from .arrow_text import text_slices
-from .components import Union, connected_components, sorted_groups
+from .components import Union, sorted_groups
 from .shingles import shingles
 
 #: Shingles are ordered by how often their 16-bit bucket occurs in the corpus.
