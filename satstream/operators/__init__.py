@@ -1,6 +1,7 @@
 """DataFrame-to-DataFrame operators; each works on batch and streaming frames
 unless its docstring says otherwise."""
 
+from .addresses import active_addresses, address_statements
 from .audit import topic_audit
 from .components import connected_components
 from .decode import decode_records, decode_text, filter_unconfirmed, judge_text, message_view
@@ -20,7 +21,9 @@ from .transactions import (
 from .wallets import address_wallets, wallet_flows
 
 __all__ = [
+    "active_addresses",
     "activity",
+    "address_statements",
     "address_wallets",
     "connected_components",
     "decode_records",

@@ -268,6 +268,25 @@ def transaction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/{LEDGER}")
 
 
+def active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and new addresses per UTC day, over archive, topic and backlog."""
+    feeds = [table(spark, data_dir, name) for name in ("feed_records", "feed_backlog")]
+    transactions = [ops.normalize_transactions(ops.filter_unconfirmed(ops.decode_records(feed))) for feed in feeds]
+    return ops.active_addresses(archived_transactions(spark, data_dir).unionByName(transactions[0]).unionByName(transactions[1]))
+
+
+def address_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address's movements with its running balance, from the ledger's transactions.
+
+    They are written in ranges of addresses, so that a filter on one address reads a small part of the table.
+    """
+    statements = ops.address_statements(transaction_ledger(spark, data_dir))
+    folder = fresh_folder(spark, "address_statements")
+    order = ["address", "timestamp", "hash"]
+    statements.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """When money of the largest spender could first have reached each other address."""
     transactions = _staged_transactions(spark, data_dir, fresh_folder(spark, "trace_funds"))

@@ -1,4 +1,4 @@
-"""Wallets and traced money against plain Python, on small random archives made up for the test."""
+"""Wallets, traced money, activity and balances of addresses against plain Python, on small random archives made up for the test."""
 
 import datetime as dt
 import random
@@ -93,3 +93,31 @@ def test_without_transactions(spark):
     assert ops.wallet_flows(ops.address_wallets(empty)).count() == 0
     assert ops.largest_spender(empty) is None
     assert ops.trace_funds(empty, "a").count() == 0
+
+
+def test_active_addresses(spark):
+    rows = [(time and START + 24 * (time - START), *rest) for time, *rest in random_transactions(6, count=120, addresses=30)]  # hours become days
+    seen = {(time.date(), a) for time, _, _, *sides in rows if time for legs in sides for a, _ in legs or [] if a is not None}
+    expected = []
+    for day in sorted({d for d, _ in seen}):
+        within = lambda n: len({a for d, a in seen if 0 <= (day - d).days < n})
+        new = len({a for d, a in seen if d == day} - {a for d, a in seen if d < day})
+        expected.append((dt.datetime.combine(day, dt.time()), within(1), within(7), within(28), new))
+    found = ops.active_addresses(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.window_start, *r[2:]) for r in found] == expected
+    assert all(r.window_end - r.window_start == dt.timedelta(days=1) for r in found)
+
+
+def test_address_statements(spark):
+    rows = random_transactions(7)[:150]
+    expected, balances = [], {}
+    for time, name, _, inputs, outputs in sorted((r for r in rows if r[0]), key=lambda r: r[:2]):
+        sums = {}
+        for side, legs in enumerate((outputs, inputs)):
+            for a, value in legs or []:
+                if a is not None:
+                    sums.setdefault(a, [0, 0])[side] += value or 0
+        for a, (received, spent) in sums.items():
+            balances[a] = balances.get(a, 0) + received - spent
+            expected.append((a, time, name, received / 1e8, spent / 1e8, balances[a] / 1e8))
+    assert sorted(map(tuple, ops.address_statements(spark.createDataFrame(rows, SCHEMA)).collect())) == sorted(expected)
