@@ -218,7 +218,7 @@ class TextEncoder:
         if len(self.places) + len(new) > REMEMBERED:
             self._forget()
             new = distinct
-        for word, ids in self.encoder.encode(new):
+        for word, ids in self.encode_words(new):
             self.places[word] = len(self.places)
             self.ids.extend(ids)
             self.ends.append(len(self.ids))
@@ -230,6 +230,9 @@ class TextEncoder:
         del ends  # or the array could not grow
         return ids, until[first]
 
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+        return self.encoder.encode(words)
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All marked words in a row, and the number of words before each text (and all of them)."""
         data, offsets = utf8(texts)
