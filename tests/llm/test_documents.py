@@ -84,6 +84,14 @@ def test_blocks_lose_no_link(docs, monkeypatch):
     assert sorted(map(tuple, ngram_join.similar_documents(docs).collect()), key=str) == whole
 
 
+def test_only_sets_with_candidates_are_compared_whole(spark):
+    nodes = spark.range(150_000).select(F.xxhash64("id").alias("node"))
+    bits = ngram_join._filter(nodes)
+    assert ngram_join._passes(nodes.toPandas()["node"].to_numpy(), bits).all()
+    others = spark.range(150_000, 200_000).select(F.xxhash64("id").alias("node")).toPandas()["node"].to_numpy()
+    assert ngram_join._passes(others, bits).mean() < 0.15
+
+
 def test_repeats_are_those_of_brute_force(docs, rows, none):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     starts = collections.Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
