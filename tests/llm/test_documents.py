@@ -251,3 +251,13 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, pieces):
     docs = spark.createDataFrame([(i, text()) for i in range(150)], "doc_id long, text string")
     found = attention_lm.score_texts(docs, F.col("doc_id") % 5 == 1, pieces).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert found[0] > 0.6 * found[1]
+
+
+def test_language_model_learns_from_every_training_text(spark, pieces, monkeypatch):
+    # Made-up texts without a passage to start from: what the model knows comes from going through all of them.
+    monkeypatch.setattr(attention_lm, "PASSAGES", 0)
+    pick = random.Random(6).choice
+    text = lambda: " ".join(f"{pick(['old', 'small', 'red'])} {pick(['fox', 'boat', 'house'])} {pick(['sees', 'meets'])} the" for _ in range(150))
+    docs = spark.createDataFrame([(i, text()) for i in range(150)], "doc_id long, text string").coalesce(1)
+    found = attention_lm.score_texts(docs, F.col("doc_id") % 5 == 1, pieces).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.6 * found[1], found
