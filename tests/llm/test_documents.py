@@ -4,11 +4,13 @@ All texts are made up for the tests, personal data included.
 """
 
 import collections
+import gc
 import hashlib
 import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +118,16 @@ def test_subword_ids_are_those_of_the_library(docs, none, pieces):
     assert subwords.encode(none, pieces).count() == 0
 
 
+def test_workers_forget_words_after_their_task(spark, docs, pieces):
+    def held(batches):
+        for _ in batches:
+            gc.collect()
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "TextEncoder" for x in gc.get_objects())]})
+
+    subwords.encode(docs, pieces).collect()
+    assert spark.range(0, 24, 1, 24).mapInArrow(held, "n long").agg(F.sum("n")).first()[0] == 0
+
+
 def test_unigram_model_takes_the_best_path():
     from sentencepiece import sentencepiece_model_pb2 as pb
 
