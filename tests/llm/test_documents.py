@@ -7,14 +7,17 @@ import collections
 import gc
 import hashlib
 import math
+import os
 import random
 import re
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from satstream.llm import attention_lm, fingerprints, language, mixing, ngram_join, pseudonyms, repeats, subwords
+from satstream.workspace import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu") for b in ("n", "ra", "sto", "p", "vel")]
@@ -110,6 +113,14 @@ def test_repeats_are_those_of_brute_force(docs, rows, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_pieces_are_removed_once_the_repeats_are_known(spark, docs, rows):
+    root = urlparse(shared_root(spark)).path
+    before = set(os.listdir(root))
+    found = repeats.remove_repeats(docs)
+    assert [name[-6:] for name in set(os.listdir(root)) - before] == ["-spans"]
+    assert found.count() == len(rows)
+
+
 def test_subword_ids_are_those_of_the_library(docs, none, pieces):
     coded = subwords.decode(subwords.encode(docs.withColumn("token_ids", F.lit("clash")), pieces), pieces)
     for row in coded.collect():
