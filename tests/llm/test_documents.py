@@ -267,6 +267,18 @@ def test_language_model_and_word_counts(docs, rows, none, pieces, monkeypatch):
     assert attention_lm.score_texts(none, F.lit(False), pieces).count() == 0
 
 
+def test_blocks_are_told_only_of_words_that_others_have(spark, pieces, monkeypatch):
+    monkeypatch.setattr(attention_lm.AttentionModel.learn.__func__, "__defaults__", (5, 16, 11))
+    root = urlparse(shared_root(spark)).path
+    before = set(os.listdir(root))
+    texts = ["one two two", "three two", "four one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = attention_lm.score_texts(docs, F.col("doc_id") == 1, pieces)
+    (known,) = [name for name in set(os.listdir(root)) - before if name.endswith("-known")]
+    assert spark.read.parquet(f"{root}/{known}").count() == 0
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in found.collect()) == [(0, 4, 4, 7), (1, 3, 2, 7), (2, 3, 3, 7)]
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, pieces):
     # Made-up texts: sentences drawn from a small grammar.
     pick = random.Random(5).choice
