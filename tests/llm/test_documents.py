@@ -267,6 +267,14 @@ def test_language_model_and_word_counts(docs, rows, none, pieces, monkeypatch):
     assert attention_lm.score_texts(none, F.lit(False), pieces).count() == 0
 
 
+def test_language_model_leaves_all_words_to_the_library(pieces, monkeypatch):
+    monkeypatch.setattr(subwords.WordEncoder, "encode", None)
+    texts = ["", "One two\nThree  four ", "\n\n  a\u2581b", "\u00fc\u6f22\U0001f600\t\x00 \ufb01"]
+    ids, starts = attention_lm._Encoder(pieces)(texts)
+    sp = pieces.library
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [[sp.bos_id(), *sp.encode(t), sp.eos_id()] for t in texts]
+
+
 def test_blocks_are_told_only_of_words_that_others_have(spark, pieces, monkeypatch):
     monkeypatch.setattr(attention_lm.AttentionModel.learn.__func__, "__defaults__", (5, 16, 11))
     root = urlparse(shared_root(spark)).path
